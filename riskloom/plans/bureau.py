@@ -109,21 +109,25 @@ def balance_summary(spark: SparkSession, base: str, loans: DataFrame | None = No
     return ids.join(summary, LOAN, "left").select(LOAN, *BALANCE_SUMMARY_COLUMNS)
 
 
-def loan_enrichment(spark: SparkSession, base: str, *, missing_tokens: bool = False) -> DataFrame:
-    """Loans with their status summary, flags, gaps and applicant features."""
-    loans = bureau_loans(spark, base, missing_tokens=missing_tokens)
+def loan_enrichment(spark: SparkSession, base: str, *, missing_tokens: bool = False,
+                    loans: DataFrame | None = None, with_applicant: bool = True) -> DataFrame:
+    """Loans with their status summary, flags, gaps and (optionally) applicant features."""
+    if loans is None:
+        loans = bureau_loans(spark, base, missing_tokens=missing_tokens)
     summary = balance_summary(spark, base, loans, missing_tokens=missing_tokens)
-    per_applicant = applicant_loan_rollup(loans).select(CUST, *APPLICANT_LOAN_FEATURES)
-    enriched = with_future_gaps(with_opening_gaps(loans))
-    enriched = (enriched.join(summary, LOAN, "left")
-                        .join(per_applicant, CUST, "left"))
+    enriched = with_future_gaps(with_opening_gaps(loans)).join(summary, LOAN, "left")
+    applicant_cols = []
+    if with_applicant:
+        per_applicant = applicant_loan_rollup(loans).select(CUST, *APPLICANT_LOAN_FEATURES)
+        enriched = enriched.join(per_applicant, CUST, "left")
+        applicant_cols = list(APPLICANT_LOAN_FEATURES)
     base_cols = [c for c in loans.columns if c != "DAYS_CREDIT_ENDDATE"]
     return enriched.select(
         *[zero_fill(c).alias(c) if c in ZERO_FILLED else F.col(c) for c in base_cols],
         *BALANCE_SUMMARY_COLUMNS,
         open_flag("CREDIT_ACTIVE").alias("CREDIT_ACTIVE_BINARY"),
         F.col("DAYS_DIFF"), F.col("DAYS_ENDDATE_DIFF"),
-        *APPLICANT_LOAN_FEATURES)
+        *applicant_cols)
 
 
 # ---- registered jobs: (spark, folder of tables) -> DataFrame -----------------
