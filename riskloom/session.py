@@ -64,12 +64,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for job outputs under the shared work root.
 
-    The root is ``riskloom.work.dir`` when set, else a ``riskloom`` folder
-    beside the checkpoint folder's contents.
+    The root is ``riskloom.work.dir`` when set, else ``riskloom-work`` inside
+    the configured checkpoint folder, so a restarted application finds the
+    tables an earlier one finished.
     """
     root = spark.conf.get(WORK_CONF, None)
     if not root:
-        root = ensure_checkpoint_dir(spark).rstrip("/") + "/riskloom-work"
+        configured = (spark.conf.get(CHECKPOINT_CONF, None)
+                      or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None))
+        if not configured:
+            # The checkpoint folder Spark uses is a per-application subfolder.
+            configured = ensure_checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+        root = configured.rstrip("/") + "/riskloom-work"
         spark.conf.set(WORK_CONF, root)
     return "/".join([root.rstrip("/"), *parts])
 
