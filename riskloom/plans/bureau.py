@@ -89,6 +89,16 @@ def with_future_gaps(loans: DataFrame) -> DataFrame:
     return joined.withColumn("DAYS_ENDDATE_DIFF", gap).drop("_first_id", "_gap")
 
 
+def month_summary(months: DataFrame) -> DataFrame:
+    """Per loan id of ``months``: months per status, month count, first and last month."""
+    return months.groupBy(LOAN).agg(
+        *[F.sum(F.when(F.col("STATUS") == s, F.lit(1))).cast("long").alias(f"STATUS_{s}")
+          for s in BALANCE_STATUSES],
+        F.count(F.lit(1)).alias("MONTHS_COUNT"),
+        F.min("MONTHS_BALANCE").alias("MONTHS_MIN"),
+        F.max("MONTHS_BALANCE").alias("MONTHS_MAX"))
+
+
 def balance_summary(spark: SparkSession, base: str, loans: DataFrame | None = None,
                     *, missing_tokens: bool = False) -> DataFrame:
     """Per distinct bureau loan: months per status, month count, first and last month.
@@ -97,12 +107,7 @@ def balance_summary(spark: SparkSession, base: str, loans: DataFrame | None = No
     eleven columns null. Months of loans missing from bureau are ignored.
     """
     months = distinct_rows(read_table(spark, base, "bureau_balance", missing_tokens=missing_tokens))
-    summary = months.groupBy(LOAN).agg(
-        *[F.sum(F.when(F.col("STATUS") == s, F.lit(1))).cast("long").alias(f"STATUS_{s}")
-          for s in BALANCE_STATUSES],
-        F.count(F.lit(1)).alias("MONTHS_COUNT"),
-        F.min("MONTHS_BALANCE").alias("MONTHS_MIN"),
-        F.max("MONTHS_BALANCE").alias("MONTHS_MAX"))
+    summary = month_summary(months)
     if loans is None:
         loans = bureau_loans(spark, base, missing_tokens=missing_tokens)
     ids = loans.select(LOAN).distinct()

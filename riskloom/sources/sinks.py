@@ -51,6 +51,11 @@ def mark_done(spark: SparkSession, path: str) -> None:
          .mode("errorifexists").parquet(f"{path.rstrip('/')}/{DONE_PART}")
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _jvm_fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, jpath, _ = _jvm_fs(spark, path)
     if not fs.exists(jpath):

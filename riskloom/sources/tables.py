@@ -28,8 +28,12 @@ def read_table(spark: SparkSession, base: str, name: str, *,
     ``missing_tokens`` every text column has the reader's missing tokens
     replaced by null.
     """
+    return conform(spark.read.parquet(table_path(base, name)), name, missing_tokens=missing_tokens)
+
+
+def conform(df: DataFrame, name: str, *, missing_tokens: bool = False) -> DataFrame:
+    """Project a batch or streaming read of table ``name`` onto its declared schema."""
     schema = SCHEMAS[name]
-    df = spark.read.parquet(table_path(base, name))
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
