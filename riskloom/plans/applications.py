@@ -136,12 +136,19 @@ def categorical_columns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def categorical_cardinality_estimate(spark: SparkSession, base: str,
-                                     relative_sd: float = 0.01) -> DataFrame:
+                                     relative_sd: float = 0.004) -> DataFrame:
     """Estimated distinct non-null levels of every text column of the credit tables.
 
-    HyperLogLog++ sketches merge map-side, so one pass per table with a
-    fixed-size sketch per column bounds the width of the indicator encoding
-    without a distinct shuffle.
+    All text columns of all tables are unpivoted to ``(table_name,
+    column_name, value)`` rows and one HyperLogLog++ sketch is kept per
+    column. The sketches merge map-side, so the shuffle carries one
+    fixed-size sketch per column and partition instead of the values, and
+    the aggregation row stays narrow however many columns there are. A
+    column whose values are all null gives 0.
+
+    The default precision keeps 2^17 registers per column (about 100 KB):
+    two levels then rarely share a register, so even a column with a
+    handful of levels is counted to within a few percent.
     """
     parts = []
     for name in CREDIT_TABLES:
@@ -149,16 +156,14 @@ def categorical_cardinality_estimate(spark: SparkSession, base: str,
         cols = string_columns(df.schema)
         if not cols:
             continue
-        agg = df.agg(*[F.approx_count_distinct(c, relative_sd).alias(f"_c{i}")
-                       for i, c in enumerate(cols)])
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                   F.col(f"_c{i}").cast("double").alias("levels"))
-                          for i, c in enumerate(cols)])
-        parts.append(agg.select(F.lit(name).alias("table_name"), F.inline(pairs)))
-    out = parts[0]
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                          for c in cols])
+        parts.append(df.select(F.lit(name).alias("table_name"), F.inline(pairs)))
+    values = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        values = values.unionByName(p)
+    return values.groupBy("table_name", "column_name").agg(
+        F.approx_count_distinct("value", relative_sd).cast("double").alias("levels"))
 
 
 def _numeric_entries(df: DataFrame) -> F.Column:

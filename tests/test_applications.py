@@ -64,3 +64,19 @@ def test_ingest_nulls_tokens_and_tags_split(spark, sf001):
     counts = {r["split"]: r["count"] for r in out.groupBy("split").count().collect()}
     assert counts["test"] > 0 and counts["train"] > 0
     assert out.where((F.col("split") == "test") & F.col("TARGET").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_cardinality_estimate_within_five_percent(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    got = {(r.table_name, r.column_name): r.levels
+           for r in applications.categorical_cardinality_estimate(spark, base).collect()}
+    expected = {}
+    for table, column in got:
+        n = duckdb_result(f'SELECT count(DISTINCT "{column}") AS n FROM {table}', base)["n"][0]
+        expected[(table, column)] = float(n)
+    listed = {(r.table_name, r.column_name)
+              for r in applications.categorical_columns(spark, base).collect()}
+    assert set(got) == listed
+    for key, n in expected.items():
+        assert abs(got[key] - n) <= 0.05 * n, (key, got[key], n)
