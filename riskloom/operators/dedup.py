@@ -29,3 +29,20 @@ def split_orphans(child: DataFrame, parent: DataFrame, child_key: str,
     accepted = child.join(keys, child_key, "left_semi")
     orphans = child.join(keys, child_key, "left_anti")
     return accepted, orphans
+
+
+def tag_orphans(child: DataFrame, parent: DataFrame, child_key: str,
+                parent_key: str | None = None, flag: str = "quarantined") -> DataFrame:
+    """``child`` with a boolean ``flag``: true when its key is missing from ``parent``.
+
+    One left join against the parent's distinct keys classifies every row,
+    so both the accepted and the orphan rows come out of a single pass. A
+    null key never matches and is flagged.
+    """
+    parent_key = parent_key or child_key
+    keys = (parent.select(F.col(parent_key).alias(child_key))
+                  .where(F.col(child_key).isNotNull()).distinct()
+                  .withColumn("_has_parent", F.lit(True)))
+    return (child.join(keys, child_key, "left")
+                 .withColumn(flag, F.col("_has_parent").isNull())
+                 .select(*child.columns, flag))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.dedup import distinct_rows, split_orphans
+from riskloom.operators.dedup import distinct_rows, split_orphans, tag_orphans
 from riskloom.operators.merge import merge_into
 from riskloom.session import work_dir
 from riskloom.sources.schemas import HISTORY_TABLES
@@ -40,24 +40,23 @@ def _parent_keys(spark: SparkSession, base: str, parent: str, key: str) -> DataF
 def history_ingest(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
     """Deduplicate and quarantine the six history tables; return the counts.
 
-    Every table's distinct non-orphan rows are written as its clean table and
-    its distinct orphan rows as its quarantine table, all in one new version
-    folder. Returns ``table_name, rows_in, repeats, orphans, rows_out``.
+    Every table's distinct rows are tagged against the parent keys and
+    written once, partitioned by ``quarantined``: ``<out>/<table>/
+    quarantined=false`` is the clean table and ``quarantined=true`` the
+    orphans, all in one new version folder. The de-duplicating shuffle runs
+    once per table. Returns ``table_name, rows_in, repeats, orphans,
+    rows_out``.
     """
     out = new_version(out_base or work_dir(spark, "ingest"))
     summaries = []
     for name in HISTORY_TABLES:
         raw = read_table(spark, base, name)
         parent, key = PARENTS[name]
-        distinct = distinct_rows(raw)
-        clean, orphans = split_orphans(distinct, _parent_keys(spark, base, parent, key), key)
-        clean.write.parquet(f"{out}/clean/{name}")
-        orphans.write.parquet(f"{out}/quarantine/{name}")
-        clean_rows = spark.read.parquet(f"{out}/clean/{name}")
-        orphan_rows = spark.read.parquet(f"{out}/quarantine/{name}")
-        tags = (raw.select(F.lit(0).alias("_t"))
-                   .unionByName(orphan_rows.select(F.lit(1).alias("_t")))
-                   .unionByName(clean_rows.select(F.lit(2).alias("_t"))))
+        tagged = tag_orphans(distinct_rows(raw), _parent_keys(spark, base, parent, key), key)
+        tagged.write.partitionBy("quarantined").parquet(f"{out}/{name}")
+        written = spark.read.parquet(f"{out}/{name}").select(
+            F.when(F.col("quarantined").cast("boolean"), F.lit(1)).otherwise(F.lit(2)).alias("_t"))
+        tags = raw.select(F.lit(0).alias("_t")).unionByName(written)
         counts = tags.agg(F.count_if(F.col("_t") == 0).alias("rows_in"),
                           F.count_if(F.col("_t") == 1).alias("orphans"),
                           F.count_if(F.col("_t") == 2).alias("rows_out"))
