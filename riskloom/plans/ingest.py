@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.dedup import distinct_rows, split_orphans, tag_orphans
+from riskloom.operators.dedup import distinct_rows, tag_orphans
 from riskloom.operators.merge import merge_into
 from riskloom.session import work_dir
 from riskloom.sources.schemas import HISTORY_TABLES
@@ -74,16 +74,17 @@ def history_ingest(spark: SparkSession, base: str, out_base: str | None = None)
 def orphan_balance_rows(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
     """Monthly statuses whose loan is not in bureau, kept as a multiset.
 
-    Writes the quarantined rows and the accepted rows as two tables of one
-    new version and returns the quarantined ones.
+    Every month row is tagged against bureau's loan ids in one pass and
+    written once, partitioned by ``quarantined`` (``true`` holds the orphans,
+    ``false`` the accepted rows); returns the quarantined rows.
     """
     months = read_table(spark, base, "bureau_balance")
-    accepted, orphans = split_orphans(months, read_table(spark, base, "bureau"), "SK_ID_BUREAU")
+    tagged = tag_orphans(months, read_table(spark, base, "bureau"), "SK_ID_BUREAU")
     out = new_version(out_base or work_dir(spark, "quarantine", "bureau_balance"))
-    orphans.write.parquet(f"{out}/quarantined")
-    accepted.write.parquet(f"{out}/accepted")
+    tagged.write.partitionBy("quarantined").parquet(f"{out}/rows")
     mark_done(spark, out)
-    return spark.read.parquet(f"{out}/quarantined")
+    rows = spark.read.parquet(f"{out}/rows")
+    return rows.where(F.col("quarantined").cast("boolean")).select(*months.columns)
 
 
 def installment_dedup(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
