@@ -11,9 +11,9 @@ from riskloom.operators.encode import fit_levels, one_hot_features
 from riskloom.operators.numbering import number_rows
 from riskloom.operators.reshape import to_long
 from riskloom.session import work_dir
-from riskloom.sources.schemas import CREDIT_TABLES
+from riskloom.sources.schemas import CREDIT_TABLES, SCHEMAS
 from riskloom.sources.sinks import mark_done, new_version, write_lines, write_parquet_version
-from riskloom.sources.tables import (numeric_columns, read_applications, read_table,
+from riskloom.sources.tables import (numeric_columns, read_applications, read_table, table_format,
                                      string_columns, table_path)
 
 CUST = "SK_ID_CURR"
@@ -124,11 +124,15 @@ def missing_token_counts(spark: SparkSession, base: str) -> DataFrame:
 def categorical_columns(spark: SparkSession, base: str) -> DataFrame:
     """The text-typed columns of each credit table with their 0-based position.
 
-    The types come from the tables' own Parquet footers.
+    The types come from the tables' own Parquet footers; a table kept as CSV
+    has no stored types, so its declared schema is used.
     """
     rows = []
     for name in CREDIT_TABLES:
-        schema = spark.read.parquet(table_path(base, name)).schema
+        if table_format(spark, base, name) == "csv":
+            schema = SCHEMAS[name]
+        else:
+            schema = spark.read.parquet(table_path(base, name)).schema
         for pos, field in enumerate(schema.fields):
             if field.dataType.typeName() == "string":
                 rows.append((name, field.name, pos))

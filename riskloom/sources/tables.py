@@ -15,31 +15,55 @@ from riskloom.functions.columns import null_missing_tokens
 from riskloom.sources.schemas import SCHEMAS
 
 
-def table_path(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}.parquet"
+def table_path(base: str, name: str, file_format: str = "parquet") -> str:
+    return f"{base.rstrip('/')}/{name}.{file_format}"
+
+
+def table_format(spark: SparkSession, base: str, name: str) -> str:
+    """``parquet`` when the folder holds ``<name>.parquet``, else ``csv`` if it holds ``<name>.csv``."""
+    from riskloom.sources.sinks import path_exists
+    if path_exists(spark, table_path(base, name)):
+        return "parquet"
+    if path_exists(spark, table_path(base, name, "csv")):
+        return "csv"
+    return "parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str, *,
                missing_tokens: bool = False) -> DataFrame:
     """Read one credit table with its declared schema.
 
-    The Parquet files are read with the declared schema, so a column the file
-    stores under another numeric type is cast rather than re-inferred. With
-    ``missing_tokens`` every text column has the reader's missing tokens
-    replaced by null.
+    Parquet files are read with their own schema and cast to the declared
+    one. A table kept as CSV (``<name>.csv``, with a header row) is read
+    with every field as text: missing-value tokens become null in every
+    column, then values are cast to the declared types, so ``NA`` in a
+    numeric column is missing rather than an error. With ``missing_tokens``
+    the tokens are also nulled in the text columns of a Parquet table.
     """
+    if table_format(spark, base, name) == "csv":
+        raw = (spark.read.option("header", True).option("escape", '"')
+               .option("multiLine", False).csv(table_path(base, name, "csv")))
+        return conform(raw, name, missing_tokens=True, from_text=True)
     return conform(spark.read.parquet(table_path(base, name)), name, missing_tokens=missing_tokens)
 
 
-def conform(df: DataFrame, name: str, *, missing_tokens: bool = False) -> DataFrame:
-    """Project a batch or streaming read of table ``name`` onto its declared schema."""
+def conform(df: DataFrame, name: str, *, missing_tokens: bool = False,
+            from_text: bool = False) -> DataFrame:
+    """Project a batch or streaming read of table ``name`` onto its declared schema.
+
+    ``from_text`` marks a read whose every column is text (a CSV file):
+    tokens are nulled before the cast in every column.
+    """
     schema = SCHEMAS[name]
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
+        text = isinstance(field.dataType, T.StringType)
+        if from_text and not text:
+            c = null_missing_tokens(c)
         if df.schema[field.name].dataType != field.dataType:
             c = c.cast(field.dataType)
-        if missing_tokens and isinstance(field.dataType, T.StringType):
+        if missing_tokens and text:
             c = null_missing_tokens(c)
         cols.append(c.alias(field.name))
     return df.select(*cols)
