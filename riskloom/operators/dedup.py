@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.sources.schemas import COPY_KEYS, UNIQUE_ROW_TABLES
+
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column (nulls equal) collapse to one.
@@ -16,6 +18,27 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def distinct_table_rows(df: DataFrame, table: str) -> DataFrame:
+    """The distinct rows of credit table ``table``, using what it promises.
+
+    A table without repeated rows is returned as it is. A table whose copies
+    share a key is de-duplicated on that key alone: the shuffle hashes a few
+    id columns instead of whole rows, and columns no later step reads are
+    pruned from the scan. Other tables fall back to whole-row distinct.
+    """
+    if table in UNIQUE_ROW_TABLES:
+        return df
+    keys = COPY_KEYS.get(table)
+    if not keys:
+        return distinct_rows(df)
+    # Written as an aggregate rather than dropDuplicates(keys): the same plan,
+    # but Spark 4.1 fails to bind attributes when a keyed Deduplicate feeds
+    # both sides of a later set operation.
+    rest = [c for c in df.columns if c not in keys]
+    return (df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in rest])
+              .select(*df.columns))
+
+
 def split_orphans(child: DataFrame, parent: DataFrame, child_key: str,
                   parent_key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split ``child`` into rows whose key exists in ``parent`` and orphans.

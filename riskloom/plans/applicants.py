@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.dedup import distinct_rows
+from riskloom.operators.dedup import distinct_rows, distinct_table_rows
 from riskloom.operators.reshape import attach
 from riskloom.plans import bureau as bureau_plan
 from riskloom.plans import profiles
@@ -38,8 +38,8 @@ def applicant_history_counts(spark: SparkSession, base: str) -> DataFrame:
     loan with very many months is reduced before any shuffle), then the
     per-loan counts are summed per applicant.
     """
-    loans = distinct_rows(read_table(spark, base, "bureau"))
-    months = distinct_rows(read_table(spark, base, "bureau_balance"))
+    loans = distinct_table_rows(read_table(spark, base, "bureau"), "bureau")
+    months = distinct_table_rows(read_table(spark, base, "bureau_balance"), "bureau_balance")
     per_loan = months.groupBy("SK_ID_BUREAU").agg(F.count(F.lit(1)).alias("n"))
     loan_owner = loans.select("SK_ID_BUREAU", CUST).distinct()
     bureau_months = (per_loan.join(loan_owner, "SK_ID_BUREAU")
@@ -48,8 +48,8 @@ def applicant_history_counts(spark: SparkSession, base: str) -> DataFrame:
         (_count_by_applicant(loans, "bureau_loans"), ""),
         (bureau_months, ""),
         (_count_by_applicant(read_table(spark, base, "previous_application"), "previous_apps"), ""),
-        (_count_by_applicant(distinct_rows(read_table(spark, base, "pos_cash_balance")), "pos_rows"), ""),
-        (_count_by_applicant(distinct_rows(read_table(spark, base, "credit_card_balance")), "card_rows"), ""),
+        (_count_by_applicant(distinct_table_rows(read_table(spark, base, "pos_cash_balance"), "pos_cash_balance"), "pos_rows"), ""),
+        (_count_by_applicant(distinct_table_rows(read_table(spark, base, "credit_card_balance"), "credit_card_balance"), "card_rows"), ""),
         (_count_by_applicant(distinct_rows(read_table(spark, base, "installments_payments")),
                              "payment_rows"), ""),
     ]

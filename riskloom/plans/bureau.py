@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import future_flag, open_flag, ratio, zero_fill
-from riskloom.operators.dedup import distinct_rows
+from riskloom.operators.dedup import distinct_table_rows
 from riskloom.operators.history import distinct_value_gaps, group_rank, ordered_gaps
 from riskloom.sources.tables import read_table
 
@@ -30,7 +30,7 @@ APPLICANT_LOAN_FEATURES = ("BUREAU_LOAN_COUNT", "BUREAU_LOAN_TYPES", "AVERAGE_LO
 
 def bureau_loans(spark: SparkSession, base: str, *, missing_tokens: bool = False) -> DataFrame:
     """The distinct loans of ``bureau``."""
-    return distinct_rows(read_table(spark, base, "bureau", missing_tokens=missing_tokens))
+    return distinct_table_rows(read_table(spark, base, "bureau", missing_tokens=missing_tokens), "bureau")
 
 
 def applicant_loan_rollup(loans: DataFrame) -> DataFrame:
@@ -106,7 +106,8 @@ def balance_summary(spark: SparkSession, base: str, loans: DataFrame | None = No
     A status the loan never had is null, not 0; a loan without months has all
     eleven columns null. Months of loans missing from bureau are ignored.
     """
-    months = distinct_rows(read_table(spark, base, "bureau_balance", missing_tokens=missing_tokens))
+    months = distinct_table_rows(read_table(spark, base, "bureau_balance", missing_tokens=missing_tokens),
+                                 "bureau_balance")
     summary = month_summary(months)
     if loans is None:
         loans = bureau_loans(spark, base, missing_tokens=missing_tokens)
@@ -197,8 +198,13 @@ def future_flag_per_loan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def future_loans(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct loans whose planned end date is after the application date."""
-    return bureau_loans(spark, base).where(F.col("DAYS_CREDIT_ENDDATE") > 0)
+    """Distinct loans whose planned end date is after the application date.
+
+    Copies of a loan are identical, so filtering before de-duplicating keeps
+    the same loans while the filter reaches the Parquet scan.
+    """
+    raw = read_table(spark, base, "bureau").where(F.col("DAYS_CREDIT_ENDDATE") > 0)
+    return distinct_table_rows(raw, "bureau")
 
 
 def credit_opening_gaps(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.dedup import distinct_rows, tag_orphans
+from riskloom.operators.dedup import distinct_rows, distinct_table_rows, tag_orphans
 from riskloom.operators.merge import merge_into
 from riskloom.session import work_dir
 from riskloom.sources.schemas import HISTORY_TABLES
@@ -52,7 +52,7 @@ def history_ingest(spark: SparkSession, base: str, out_base: str | None = None)
     for name in HISTORY_TABLES:
         raw = read_table(spark, base, name)
         parent, key = PARENTS[name]
-        tagged = tag_orphans(distinct_rows(raw), _parent_keys(spark, base, parent, key), key)
+        tagged = tag_orphans(distinct_table_rows(raw, name), _parent_keys(spark, base, parent, key), key)
         tagged.write.partitionBy("quarantined").parquet(f"{out}/{name}")
         written = spark.read.parquet(f"{out}/{name}").select(
             F.when(F.col("quarantined").cast("boolean"), F.lit(1)).otherwise(F.lit(2)).alias("_t"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import status_text
-from riskloom.operators.dedup import distinct_rows
+from riskloom.operators.dedup import distinct_rows, distinct_table_rows
 from riskloom.operators.encode import apply_codes, fit_codes, fit_levels, one_hot_features
 from riskloom.operators.reshape import to_long
 from riskloom.plans import bureau as bureau_plan
@@ -124,7 +124,7 @@ def pos_cash_profile_of(spark: SparkSession, base: str, *, missing_tokens: bool
     raw = read_table(spark, base, "pos_cash_balance", missing_tokens=missing_tokens)
     codes = fit_codes(raw, "NAME_CONTRACT_STATUS")
     numeric = numeric_columns(raw.schema, exclude=(PREV, CUST))
-    return status_profile(distinct_rows(raw), codes, numeric)
+    return status_profile(distinct_table_rows(raw, "pos_cash_balance"), codes, numeric)
 
 
 def credit_card_profile_of(spark: SparkSession, base: str, *, missing_tokens: bool = False) -> DataFrame:
@@ -208,6 +208,6 @@ def contract_status_codes(spark: SparkSession, base: str) -> DataFrame:
 
 def status_value_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per bureau loan and non-null status: how many distinct months had it."""
-    months = distinct_rows(read_table(spark, base, "bureau_balance"))
+    months = distinct_table_rows(read_table(spark, base, "bureau_balance"), "bureau_balance")
     return (months.where(F.col("STATUS").isNotNull())
                   .groupBy("SK_ID_BUREAU", "STATUS").agg(F.count(F.lit(1)).alias("n")))

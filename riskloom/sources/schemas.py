@@ -83,3 +83,15 @@ HISTORY_TABLES = ("bureau", "bureau_balance", "previous_application", "pos_cash_
 APPLICANT_KEY = "SK_ID_CURR"
 LOAN_KEY = "SK_ID_BUREAU"
 PREVIOUS_KEY = "SK_ID_PREV"
+
+# What the tables promise about repeated rows. Rows of these tables never
+# repeat:
+UNIQUE_ROW_TABLES = ("application_train", "application_test", "previous_application",
+                     "credit_card_balance")
+# Rows equal in these columns are copies of one row:
+COPY_KEYS = {
+    "bureau": ("SK_ID_BUREAU",),
+    "bureau_balance": ("SK_ID_BUREAU", "MONTHS_BALANCE"),
+    "pos_cash_balance": ("SK_ID_PREV", "MONTHS_BALANCE"),
+    "credit_card_balance": ("SK_ID_PREV", "MONTHS_BALANCE"),
+}

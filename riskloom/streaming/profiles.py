@@ -26,19 +26,18 @@ from riskloom.plans.bureau import BALANCE_SUMMARY_COLUMNS, bureau_loans, month_s
 from riskloom.plans.matrix import folder_key
 from riskloom.plans.profiles import payment_profile
 from riskloom.session import ensure_checkpoint_dir, work_dir
+from riskloom.sources.schemas import COPY_KEYS as COPY_KEYS_OF_TABLES
 from riskloom.sources.tables import numeric_columns
 from riskloom.streaming.sinks import (current_rows, run_to_end, start_append_stream,
                                       start_update_stream, use_rocksdb_state)
 from riskloom.streaming.sources import table_stream
 
 CUST, PREV, LOAN, MONTH = "SK_ID_CURR", "SK_ID_PREV", "SK_ID_BUREAU", "MONTHS_BALANCE"
-# Columns whose equal values mark re-sent copies of one row.
-COPY_KEYS = {
-    "bureau_balance": [LOAN, MONTH],
-    "pos_cash_balance": [PREV, MONTH],
-    "credit_card_balance": [PREV, MONTH],
-    "installments_payments": None,
-}
+# Columns whose equal values mark re-sent copies of one row (every column
+# for the payments, which promise none).
+COPY_KEYS = {table: list(COPY_KEYS_OF_TABLES[table])
+             for table in ("bureau_balance", "pos_cash_balance", "credit_card_balance")}
+COPY_KEYS["installments_payments"] = None
 
 # DuckDB statement of the de-duplicated month stream's final content.
 DISTINCT_MONTHS_SQL = "SELECT DISTINCT SK_ID_BUREAU, MONTHS_BALANCE, STATUS FROM bureau_balance"
