@@ -5,17 +5,21 @@ value of each key it changed. The changelog sink writes those rows to a
 folder of their own, ``batch_id=<n>``, so the write costs what the batch
 changed rather than the whole table, and a batch that is replayed after a
 failure overwrites its own folder instead of adding rows. The current
-table is the row of the latest batch for every key.
+table is the row of the latest batch for every key; ``compact_changelog``
+folds finished batches into a snapshot so reads skip the folders it covers.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.sources.sinks import finished, list_children
+
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -53,15 +57,73 @@ def start_update_stream(updates: DataFrame, out: str, *, trigger: dict | None =
     return writer.start()
 
 
-def current_rows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The latest row of every key in the changelog under ``out``."""
+def _finished_batches_upto(spark: SparkSession, out: str) -> int | None:
+    """The highest batch id up to which every batch folder is complete."""
+    ids = sorted(int(n.split("=", 1)[1]) for n in list_children(spark, f"{out}/changes")
+                 if n.startswith("batch_id="))
+    upto = None
+    for i in ids:
+        if not finished(spark, f"{out}/changes/batch_id={i}"):
+            break
+        upto = i
+    return upto
+
+
+def latest_snapshot(spark: SparkSession, out: str) -> tuple[str, int] | None:
+    """The newest finished snapshot folder and the batch id it covers."""
+    best = None
+    for name in list_children(spark, f"{out}/snapshots"):
+        if not name.startswith("upto="):
+            continue
+        path = f"{out}/snapshots/{name}"
+        upto = int(name[len("upto="):].split("-", 1)[0])
+        if finished(spark, path) and (best is None or upto > best[1]):
+            best = (path, upto)
+    return best
+
+
+def current_rows(spark: SparkSession, out: str, keys: list[str],
+                 upto: int | None = None) -> DataFrame:
+    """The latest row of every key: the newest snapshot plus the batches after it.
+
+    With ``upto`` only the batches up to that id count.
+    """
     log = spark.read.parquet(f"{out}/changes")
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= F.lit(upto))
+    snapshot = latest_snapshot(spark, out)
+    if snapshot is not None and (upto is None or snapshot[1] <= upto):
+        path, covered = snapshot
+        batch_type = log.schema["batch_id"].dataType
+        log = (log.where(F.col("batch_id") > F.lit(covered))
+                  .unionByName(spark.read.parquet(path)
+                               .withColumn("batch_id", F.lit(covered).cast(batch_type))))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def compact_changelog(spark: SparkSession, out: str, keys: list[str]) -> str | None:
+    """Fold every finished batch into a new snapshot; return its folder.
+
+    Readers then skip the batch folders the snapshot covers, so reading the
+    current table no longer grows with the stream's age. The snapshot is a
+    new folder of its own and nothing is deleted; it stops at the first
+    batch that is still being written, so it is safe while the stream runs.
+    """
+    upto = _finished_batches_upto(spark, out)
+    if upto is None:
+        return None
+    snapshot = latest_snapshot(spark, out)
+    if snapshot is not None and snapshot[1] >= upto:
+        return snapshot[0]
+    rows = current_rows(spark, out, keys, upto)
+    path = f"{out}/snapshots/upto={upto:012d}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(path)
+    return path
+
+
 def start_append_stream(rows: DataFrame, out: str, *, trigger: dict | None = None,
                         query_name: str | None = None) -> StreamingQuery:
     """Append new rows to a Parquet table with Spark's exactly-once file sink."""

@@ -94,3 +94,20 @@ def test_dedup_resume_emits_each_pair_once(spark, odd, tmp_path):
     sp.run_to_end(sp.start_bureau_balance_dedup(spark, str(stream_base), out, max_files_per_trigger=1))
     got = spark.read.parquet(f"{out}/rows").select("SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS")
     assert_same_rows(got, duckdb_result(DEDUP_SQL, odd))
+
+
+def test_compaction_keeps_the_current_table(spark, odd, tmp_path):
+    from riskloom.streaming.sinks import compact_changelog, latest_snapshot
+    parts = _split(spark, odd, "installments_payments", tmp_path / "parts", 4)
+    stream_base = tmp_path / "arriving"
+    out = str(tmp_path / "out")
+    _stage(parts, str(stream_base / "installments_payments.parquet"), 2)
+    sp.run_to_end(sp.start_installment_profile(spark, str(stream_base), out, max_files_per_trigger=1))
+    snapshot = compact_changelog(spark, out, ["SK_ID_CURR"])
+    assert snapshot is not None and latest_snapshot(spark, out)[1] >= 1
+    _stage(parts, str(stream_base / "installments_payments.parquet"), 4)
+    sp.run_to_end(sp.start_installment_profile(spark, str(stream_base), out, max_files_per_trigger=1))
+    want = duckdb_result(reference_sql("installment_profile"), odd)
+    assert_same_rows(sp.installment_profile_current(spark, out), want)
+    compact_changelog(spark, out, ["SK_ID_CURR"])
+    assert_same_rows(sp.installment_profile_current(spark, out), want)
