@@ -73,3 +73,25 @@ def test_matrix_prunes_on_training_rows_and_shares_schema(spark, sf001):
     assert "TARGET" not in c.features and "SK_ID_CURR" not in c.features
     n_apps = c.wide.count()
     assert long.count() == n_apps * len(kept)
+
+
+def test_feature_split_drift_matches_brute_force(spark, sf001):
+    import math
+    c = matrix.candidate_matrix(spark, sf001)
+    kept = matrix.kept_features(c)
+    got = {r.feature: r for r in matrix.feature_split_drift(spark, sf001).collect()}
+    assert set(got) == set(kept)
+    rows = c.wide.select("split", *[c.column(f) for f in kept]).collect()
+    for i, f in enumerate(kept):
+        for split in ("train", "test"):
+            values = [r[i + 1] for r in rows if r["split"] == split]
+            present = [v for v in values if v is not None]
+            share = 1.0 - len(present) / len(values)
+            mean = sum(present) / len(present) if present else None
+            g = got[f]
+            assert math.isclose(getattr(g, f"{split}_null_share"), share, abs_tol=1e-12)
+            got_mean = getattr(g, f"{split}_mean")
+            if mean is None:
+                assert got_mean is None
+            elif not (math.isinf(mean) or math.isnan(mean)):
+                assert math.isclose(got_mean, mean, rel_tol=1e-9, abs_tol=1e-9), (f, split)
