@@ -31,24 +31,37 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _powers(n: int) -> np.ndarray:
-    powers = np.full(n, _BASE, dtype=np.uint64)
-    powers[:1] = 1
-    return np.multiply.accumulate(powers)
+def powers(n: int) -> np.ndarray:
+    """The factors of the first ``n`` bytes of a word in its hash."""
+    factors = np.full(n, _BASE, dtype=np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
 
 
-def hash_words(data: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and 64-bit hashes of the words in ``data`` (lower-case bytes)."""
-    inside = table[data]
-    edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=0, append=0))
-    starts, ends = edges[::2], edges[1::2]
+def find_words(data: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words in ``data``."""
+    edges = np.flatnonzero(np.diff(table[data].view(np.int8), prepend=0, append=0))
+    return edges[::2], edges[1::2]
+
+
+def cut_long(starts: np.ndarray, ends: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same stretches, those over ``longest`` bytes in pieces of that size."""
+    pieces = -(-(ends - starts) // longest)
+    first = np.cumsum(pieces) - pieces
+    begin = np.repeat(starts, pieces) + longest * (np.arange(int(pieces.sum())) - np.repeat(first, pieces))
+    return begin, np.minimum(begin + longest, np.repeat(ends, pieces))
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the stretches of ``data``; none of them is empty."""
     if not len(starts):
-        return starts, ends, np.empty(0, dtype=np.uint64)
+        return np.empty(0, dtype=np.uint64)
     sizes = ends - starts
     first = np.cumsum(sizes) - sizes
     place = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
-    values = (data[inside].astype(np.uint64) + np.uint64(1)) * _powers(int(sizes.max()))[place]
-    return starts, ends, mixed(np.add.reduceat(values, first) + sizes.astype(np.uint64))
+    values = data[np.repeat(starts, sizes) + place].astype(np.uint64) + np.uint64(1)
+    values *= powers(int(sizes.max()))[place]
+    return mixed(np.add.reduceat(values, first) + sizes.astype(np.uint64))
 
 
 def chain(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -78,9 +91,12 @@ def blocks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
 class Words:
     """The words of a block of texts; ``first[i]:first[i + 1]`` are those of text i."""
 
-    def __init__(self, texts: list[bytes], table: np.ndarray):
+    def __init__(self, texts: list[bytes], table: np.ndarray, longest: int | None = None):
         self.data = _LOWER[np.frombuffer(b" ".join(texts), dtype=np.uint8)]
-        self.starts, self.ends, self.hashes = hash_words(self.data, table)
+        self.starts, self.ends = find_words(self.data, table)
+        if longest:
+            self.starts, self.ends = cut_long(self.starts, self.ends, longest)
+        self.hashes = hash_words(self.data, self.starts, self.ends)
         begins = np.cumsum([0] + [len(t) + 1 for t in texts])
         self.begins = begins
         self.first = np.searchsorted(self.starts, begins)
