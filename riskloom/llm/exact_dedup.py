@@ -16,13 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.groups import SPREAD, with_group_facts
 from riskloom.llm.membership import DEFAULT_BITS, bitmap_pages, flag_members
 from riskloom.session import ensure_checkpoint_dir
 
 #: Code points of the normalised text that the second pass hashes.
 HEAD = 64
-#: Parts into which a group is spread before its rows are compared.
-SPREAD = 64
 
 
 def squeeze(text: Column) -> Column:
@@ -65,25 +64,17 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     The row with the most code points in its original text stays, then the
     one with the smallest id. ``text_sha256`` is of the normalised text.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     keyed = copy_keys(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")))
-    narrow = keyed.select(
-        "_id", "_key", _rank("_id").alias("_rank"),
-        F.coalesce("_key", F.sha2("_plain", 256)).alias("text_sha256"),
-        F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).alias("_part")).checkpoint()
+    ensure_checkpoint_dir(docs.sparkSession)
+    narrow = keyed.select(F.col("_id").alias(id_col), "_key", _rank("_id").alias("_rank"),
+                          F.coalesce("_key", F.sha2("_plain", 256)).alias("text_sha256")).checkpoint()
     alone = narrow.where("_key is null").select(
-        F.col("_id").alias(id_col), F.col("_id").alias("keep_id"),
-        F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
-    many = narrow.where("_key is not null")
-    parts = many.groupBy("_key", "_part").agg(F.min("_rank").alias("_best"),
-                                              F.count(F.lit(1)).alias("_n"))
-    whole = parts.groupBy("_key").agg(F.min("_best").alias("_best"), F.sum("_n").alias("group_size"))
-    told = parts.select("_key", "_part").join(whole, "_key")
+        id_col, F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+        F.lit(True).alias("kept"), "text_sha256")
+    many = with_group_facts(narrow.where("_key is not null"), ["_key"], {"_best": F.col("_rank")})
     keep = F.col("_best.id")
-    grouped = many.join(told, ["_key", "_part"]).select(
-        F.col("_id").alias(id_col), keep.alias("keep_id"), "group_size",
-        F.col("_id").eqNullSafe(keep).alias("kept"), "text_sha256")
-    return alone.unionByName(grouped)
+    return alone.unionByName(many.select(id_col, keep.alias("keep_id"), "group_size",
+                                         F.col(id_col).eqNullSafe(keep).alias("kept"), "text_sha256"))
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

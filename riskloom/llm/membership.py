@@ -9,6 +9,7 @@ absence. A fuller bitmap costs time, never results.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +17,39 @@ from pyspark.sql import functions as F
 DEFAULT_BITS = 1 << 23
 
 
+_PAGE_BYTES = 4096
+
+
 def _slot(keys: list[Column], bits: int) -> Column:
+    return _numbered(F.xxhash64(*keys), bits)
+
+
+def _numbered(hashed: Column, bits: int) -> Column:
     # Bitmap functions number the values of their first page from 1.
-    return F.pmod(F.xxhash64(*keys), F.lit(bits)) + 1
+    return F.pmod(hashed, F.lit(bits)) + 1
 
 
 def bitmap_pages(rows: DataFrame, keys: list[Column], bits: int = DEFAULT_BITS) -> DataFrame:
     """The bitmap of all ``keys`` in ``rows``: at most ``bits / 32768`` pages."""
-    slots = rows.select(_slot(keys, bits).alias("_slot"))
+    return _pages(rows.select(_slot(keys, bits).alias("_slot")))
+
+
+def bitmap_array(rows: DataFrame, hashed: Column, bits: int) -> np.ndarray:
+    """The bitmap of a column of well-mixed hashes, as ``bits / 8`` bytes for use in Python."""
+    found = np.zeros(max(bits // 8, _PAGE_BYTES), dtype=np.uint8)
+    for row in _pages(rows.select(_numbered(hashed, bits).alias("_slot"))).toLocalIterator():
+        at = (row["_page"] - 1) * _PAGE_BYTES
+        found[at:at + _PAGE_BYTES] = np.frombuffer(row["_bits"], dtype=np.uint8)
+    return found
+
+
+def in_bitmap(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the unsigned ``hashes`` may be in ``found``; its size is a power of two."""
+    slots = hashes & np.uint64(len(found) * 8 - 1)
+    return (found[(slots >> np.uint64(3)).astype(np.int64)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def _pages(slots: DataFrame) -> DataFrame:
     return (slots.groupBy(F.bitmap_bucket_number("_slot").alias("_page"))
                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bits")))
 
