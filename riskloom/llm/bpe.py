@@ -15,19 +15,22 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import bound_batches
 from riskloom.llm.perfect_hash import PerfectHash
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Pre-tokens whose ids a task remembers, and the longest ones among them.
-REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
+#: Pre-tokens whose ids a worker remembers in each of two generations, and the longest ones among them.
+REMEMBERED, LONGEST_REMEMBERED = 250_000, 48
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -73,35 +76,41 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts in one task and remembers frequent pre-tokens."""
+    """Encodes texts and remembers the ids of recent pre-tokens."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.known = vocabulary, {}
-        self.split = regex.compile(PATTERN).findall
+        self.vocabulary, self.known, self.older = vocabulary, {}, {}
+        self.pattern = regex.compile(PATTERN)
 
     def encode(self, text: str) -> np.ndarray:
-        pieces = self.split(text)
+        pieces = self.pattern.findall(text)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        new = list(dict.fromkeys(p for p in pieces if p not in known))
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = []
+        for piece in set(pieces).difference(known):
+            if piece in older:
+                known[piece] = older[piece]
+            else:
+                new.append(piece)
         raw = [p.encode() for p in new]
-        own = {}
+        long = {}
         for piece, data, number in zip(new, raw, self.vocabulary.whole.find(raw)):
             ids = (number,) if number >= 0 else tuple(self.vocabulary.merge(data))
-            (known if len(piece) <= LONGEST_REMEMBERED else own)[piece] = ids
-        if own:
-            known = known | own
-        return np.fromiter((i for p in pieces for i in known[p]), dtype=np.int32)
+            (known if len(piece) <= LONGEST_REMEMBERED else long)[piece] = ids
+        if long:
+            known = known | long
+        return np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), dtype=np.int32)
 
 
 def encode_column(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
     """The ids of ``text``: an array of int."""
-    shared = spark.sparkContext.broadcast(vocabulary)
+    bound_batches(spark)
+    shared = spark.sparkContext.broadcast(Encoder(vocabulary))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value
         for texts in batches:
             ids = [encoder.encode(t.as_py() or "") for t in texts]
             offsets = np.cumsum([0] + [len(i) for i in ids])
@@ -112,14 +121,20 @@ def encode_column(spark: SparkSession, vocabulary: Vocabulary, text: Column) ->
 
 def decode_column(spark: SparkSession, vocabulary: Vocabulary, ids: Column) -> Column:
     """The bytes that ``ids`` stand for."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(vocabulary.tokens)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = shared.value.__getitem__
+        tokens = pa.array(shared.value, pa.binary())
         for lists in batches:
-            yield pa.array([b"".join(map(token, row.values.to_numpy(zero_copy_only=False).tolist())) if row.is_valid else b""
-                            for row in lists], pa.binary())
+            # The tokens lie side by side in one buffer, so a text is a stretch of it.
+            spelled = tokens.take(lists.flatten())
+            _, ends, data = spelled.buffers()
+            ends = np.frombuffer(ends, dtype=np.int32, count=len(spelled) + 1)
+            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+            texts = ends[np.concatenate([[0], np.cumsum(sizes)])]
+            yield pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(texts.tobytes()), data])
     return decode(ids)
 
 

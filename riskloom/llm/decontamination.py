@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.llm.batches import bound_batches
 from riskloom.llm.words import Words, blocks, chain, word_bytes
 from riskloom.session import ensure_checkpoint_dir
 
@@ -116,6 +117,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     take, from ``start`` up to ``end``.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     out = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
     for k, items in enumerate(_parts(benchmark, item_col, item_text_col)):
         shared = spark.sparkContext.broadcast(benchmark_windows(items, window))

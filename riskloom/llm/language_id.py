@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import bound_batches
 from riskloom.llm.bpe import RANK_FILE, read_ranks
 from riskloom.llm.words import Words, blocks, hash_words, mixed, powers, word_bytes
 
@@ -138,6 +139,7 @@ class Model:
 
 def learn(labelled: DataFrame, tokens: list[bytes], text_col: str = "text", lang_col: str = "lang") -> Model:
     """Piece probabilities of every language in ``lang_col``; rows without one are left out."""
+    bound_batches(labelled.sparkSession)
     pieces = Pieces(tokens)
     shared = labelled.sparkSession.sparkContext.broadcast(pieces)
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
@@ -156,6 +158,7 @@ def identify(spark: SparkSession, model: Model, text: Column) -> Column:
     """A struct of ``lang`` and ``score``, the winner's share of all languages' probability."""
     if not model.langs:
         return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 

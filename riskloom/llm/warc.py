@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import bound_batches
 from riskloom.llm.groups import with_group_facts
 from riskloom.llm.membership import attach_few
 from riskloom.session import ensure_checkpoint_dir, fresh_dir
@@ -119,6 +120,7 @@ def reached(candidates: DataFrame) -> DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``file, at, header, block`` of every record: its header lines as text and its content."""
     ensure_checkpoint_dir(spark)
+    bound_batches(spark)
     pieces = _pieces(spark, path)
     header = F.substring_index(F.col("piece").cast("string"), RECORD_END, 1)
     length = F.try_to_number(_header(header, "Content-Length"), F.lit("9" * 18)).cast("long")
