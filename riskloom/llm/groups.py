@@ -56,9 +56,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (_minimum_of_neighbours(both).where("b > a")
-                 .select(F.col("b").alias("a"), F.least("a", "_least").alias("b")).distinct())
+                 .select(F.col("b").alias("a"), F.least("a", "_least").alias("b")))
         small = _minimum_of_neighbours(large)
         edges = (small.where("b <> _least").select(F.col("b").alias("a"), F.col("_least").alias("b"))
                  .unionByName(small.select("a", F.col("_least").alias("b"))).distinct().checkpoint())
     tips = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return tips.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def roots(steps: DataFrame) -> DataFrame:
+    """``node, component`` where ``steps`` (``a, b``) lead from each ``a`` to one ``b``, never in a circle.
+
+    The component is the node at which the steps end. Each round doubles the
+    length of the steps.
+    """
+    ensure_checkpoint_dir(steps.sparkSession)
+    steps = steps.checkpoint()
+    while True:
+        further = steps.select(F.col("a").alias("b"), F.col("b").alias("_further"))
+        longer = steps.join(further, "b", "left").select("a", F.coalesce("_further", "b").alias("b"),
+                                                         F.col("_further").isNotNull().alias("_moved")).checkpoint()
+        steps = longer.select("a", "b")
+        if longer.where("_moved").isEmpty():
+            break
+    ends = steps.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return steps.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(ends)

@@ -31,7 +31,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.groups import connected_components, with_group_facts
+from riskloom.llm.batches import bound_batches
+from riskloom.llm.groups import connected_components, roots, with_group_facts
 from riskloom.llm.membership import attach_few, bitmap_array, in_bitmap
 from riskloom.llm.words import Words, blocks, chain, mixed, word_bytes
 from riskloom.session import ensure_checkpoint_dir
@@ -39,6 +40,8 @@ from riskloom.session import ensure_checkpoint_dir
 _WORD_BYTES = word_bytes(b" \t\n\v\f\r")
 #: Odd factors; multiplied by one, tokens are in another order.
 _ORDERS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
+#: Numbers of 64 bits in the signature of a set.
+_SIGNATURE = 16
 #: Share of a set's tokens that must be shared at its start, besides the first.
 _MORE_SHARED = 0.1
 
@@ -110,11 +113,15 @@ def _sifter(rule: Rule, shared) -> Callable[[Column], Column]:
 
 
 def _trimmer(rule: Rule, shared) -> Callable[[Column], Column]:
-    """The tokens that other sets have too, and the first of them in every order."""
-    @F.arrow_udf("struct<tokens array<long>, first array<long>, second array<long>, third array<long>>")
+    """The tokens that other sets have too, the first of them in every order, and a signature.
+
+    Each token sets one bit of the signature, so a bit that only one of two
+    sets has stands for a token that the other lacks.
+    """
+    @F.arrow_udf("struct<tokens array<long>, first array<long>, second array<long>, third array<long>, signature array<long>>")
     def trim(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for sets in batches:
-            out: list[list[np.ndarray]] = [[], [], [], []]
+            out: list[list[np.ndarray]] = [[], [], [], [], []]
             for row in sets:
                 s = row.values.to_numpy(zero_copy_only=False).view(np.uint64)
                 common = s[in_bitmap(shared.value, s)]
@@ -123,7 +130,10 @@ def _trimmer(rule: Rule, shared) -> Callable[[Column], Column]:
                 out[1].append(common[:most])
                 for k, factor in enumerate(_ORDERS):
                     out[2 + k].append(common[np.argsort(common * factor)[:most]])
-            yield pa.StructArray.from_arrays([_lists(o) for o in out], ["tokens", "first", "second", "third"])
+                bits = np.zeros(64 * _SIGNATURE, dtype=np.uint8)
+                bits[(common >> np.uint64(32)) % np.uint64(len(bits))] = 1
+                out[4].append(np.packbits(bits).view(np.uint64))
+            yield pa.StructArray.from_arrays([_lists(o) for o in out], ["tokens", "first", "second", "third", "signature"])
     return trim
 
 
@@ -143,25 +153,36 @@ def _verified(pairs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
     return near.where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * rule.percent).select("a", "b")
 
 
+def _most_shared(left: str, right: str) -> Column:
+    """What two sets can share at most, if the token they meet by is their first common one."""
+    def at_most(one: str, other: str) -> Column:
+        lacked = sum((F.bit_count(F.col(f"{one}.signature")[k].bitwiseAND(F.bitwise_not(F.col(f"{other}.signature")[k])))
+                      for k in range(_SIGNATURE)), F.lit(0))
+        return F.least(F.col(f"{one}.common") - lacked, F.col(f"{one}.common") - F.col(f"{one}.place"))
+    return F.least(at_most(left, right), at_most(right, left))
+
+
 def _set_links(sets: DataFrame, rule: Rule) -> DataFrame:
     """``node, component`` of the linked ones among distinct sets (``row, n, tokens``)."""
     spark = sets.sparkSession
     shared = spark.sparkContext.broadcast(_shared_tokens(sets.select(F.explode("tokens").alias("token")), rule.bits))
     nodes = sets.select("row", "n", _trimmer(rule, shared)(F.col("tokens")).alias("_s")) \
                 .select("row", "n", "_s.*").where(F.size("first") > 0).checkpoint()
-    starts = nodes.select("row", "n", F.size("tokens").cast("long").alias("common"), F.explode("first").alias("token"))
+    starts = nodes.select("row", "n", F.size("tokens").cast("long").alias("common"),
+                          F.posexplode("first").alias("place", "token"))
     typical = F.struct((F.col("n") - F.col("common")).alias("own"), F.col("row").alias("row"))
     met = with_group_facts(starts, ["token"], {"_hub": typical}).where("group_size > 1").drop("group_size").checkpoint()
     hubs = met.groupBy("row").agg(F.min("_hub").alias("_hub")).select(F.col("row").alias("a"), F.col("_hub.row").alias("b"))
-    first = connected_components(_verified(hubs.where("a <> b"), nodes, rule)).checkpoint()
+    # A hub has fewer tokens of its own, or a smaller number, so these links never lead in a circle.
+    first = roots(_verified(hubs.where("a <> b"), nodes, rule)).checkpoint()
     placed = met.join(first.select(F.col("node").alias("row"), "component"), "row", "left") \
-                .select("row", "n", "common", "token", F.coalesce("component", "row").alias("component")).checkpoint()
+                .select("row", "n", "common", "place", "token", F.coalesce("component", "row").alias("component")).checkpoint()
     mixed_tokens = placed.groupBy("token").agg(F.min("component").alias("_low"), F.max("component").alias("_high")) \
                          .where("_low <> _high").select("token")
-    open_ = placed.join(mixed_tokens, "token", "left_semi")
+    open_ = placed.join(mixed_tokens, "token", "left_semi").join(nodes.select("row", "signature"), "row")
     left, right = open_.alias("l"), open_.alias("r")
     pairs = left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.component") < F.col("r.component"))
-                      & (F.least("l.common", "r.common") * (100 + rule.percent)
+                      & (_most_shared("l", "r") * (100 + rule.percent)
                          >= (F.col("l.n") + F.col("r.n")) * rule.percent)) \
                 .select(F.col("l.row").alias("a"), F.col("r.row").alias("b"),
                         F.col("l.component").alias("_ca"), F.col("r.component").alias("_cb")).distinct().checkpoint()
@@ -185,6 +206,7 @@ def link_texts(docs: DataFrame, rule: Rule, id_col: str = "doc_id", text_col: st
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    bound_batches(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"),
                         (F.lit(0).cast("long") if tag is None else tag).alias("tag"))
     shared = _shared_tokens(texts.select(F.explode(_publisher(rule)(F.col("text"))).alias("token")), rule.bits)
