@@ -20,67 +20,193 @@ hold different texts. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import bound_batches
 from riskloom.llm.groups import with_group_facts
-from riskloom.llm.membership import attach_few, bitmap_pages, flag_members
+from riskloom.llm.membership import attach_few, bitmap_array, bitmap_pages, flag_members, in_bitmap
+from riskloom.llm.words import blocks, mixed
 from riskloom.session import ensure_checkpoint_dir
 
 SHORTEST = 16
-SEGMENTS = 8
-BITS = 1 << 25
+SEGMENTS = 4
+BITS = 1 << 27
 #: How a line takes part in a group of equal variants: by a replaced character, whole, or by a deleted one.
 _REPLACED, _WHOLE, _DELETED = 0, 1, 2
-
-
-def _outsides(line: Column) -> Column:
-    """Hashes of what lies outside each segment, with the place and size of the segment.
-
-    A line is also cut as if it were one character shorter (``longer``), as
-    its partner may be.
-    """
-    size = F.length(line)
-
-    def cut(longer: int, k: int) -> Column:
-        base = size - longer
-        first = F.floor(base * k / SEGMENTS).cast("int")
-        rest = base - F.floor(base * (k + 1) / SEGMENTS).cast("int")
-        inner = size - first - rest
-        outside = F.xxhash64(F.lit(k), base, F.substr(line, F.lit(1), first), F.substr(line, size - rest + 1, rest))
-        return F.struct(outside.alias("outside"), (first + 1).alias("first"), inner.alias("size"), F.lit(longer).alias("longer"))
-    return F.array(*[cut(longer, k) for longer in (0, 1) for k in range(SEGMENTS)])
-
-
-def _variants(cut: str, line: str) -> tuple[Column, Column]:
-    """The text of one segment, to be named ``_inside``, and its hashed variants with the line's role in each."""
-    inside = F.substr(F.col(line), F.col(f"{cut}.first"), F.col(f"{cut}.size"))
-
-    def variant(role: int, group: int, *parts: Column) -> Column:
-        return F.struct(F.xxhash64(f"{cut}.outside", F.lit(group), *parts).alias("hash"), F.lit(role).alias("role"))
-
-    def without(place: Column) -> Column:
-        return F.concat(F.substr("_inside", F.lit(1), place - 1), F.substr("_inside", place + 1))
-
-    places = F.when(F.col(f"{cut}.size") > 0, F.sequence(F.lit(1), F.col(f"{cut}.size"))).otherwise(F.array().cast("array<int>"))
-    replaced = F.transform(places, lambda p: variant(_REPLACED, 0, p, without(p)))
-    whole = F.array(variant(_WHOLE, 1, F.col("_inside")))
-    deleted = F.transform(places, lambda p: variant(_DELETED, 1, without(p)))
-    return inside, F.when(F.col(f"{cut}.longer") == 0, F.concat(replaced, whole)).otherwise(F.array_distinct(deleted))
-
-
-def _near_copies(lines: DataFrame) -> DataFrame:
-    """``a, b, near``: the earliest line one edit away, if it is earlier, for distinct lines (``a, b, line, first``)."""
-    cuts = lines.where(F.length("line") >= SHORTEST).select("a", "b", "line", "first", F.explode(_outsides(F.col("line"))).alias("cut"))
-    keys = cuts.select("a", F.col("cut.outside").alias("outside"))
-    crowded = keys.groupBy("outside").agg(F.min("a").alias("_low"), F.max("a").alias("_high")).where("_low <> _high")
-    close = flag_members(cuts.withColumn("outside", F.col("cut.outside")), [F.col("outside")],
-                         bitmap_pages(crowded, [F.col("outside")], BITS), "_close", BITS).where("_close")
-    inside, variants = _variants("cut", "line")
-    rows = close.withColumn("_inside", inside).select("a", "b", "first", F.explode(variants).alias("_v")) \
-                .select("a", "b", "first", "_v.*").checkpoint()
-    shared = rows.groupBy("hash").agg(F.min("a").alias("_low"), F.max("a").alias("_high")).where("_low <> _high")
-    met = flag_members(rows, [F.col("hash")], bitmap_pages(shared, [F.col("hash")], BITS), "_met", BITS).where("_met").drop("_met")
+_BASE = 0x9E3779B97F4A7C15
+_SALT = np.uint64(0xD6E8FEB86659FD93)
+
+
+def _stretches(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all stretches, one after the other, and the stretch of each."""
+    owner = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(owner)) - (np.cumsum(size) - size - first)[owner], owner
+
+
+class _Lines:
+    """Hashes of any part of the lines in a block of texts, from sums over their characters."""
+
+    def __init__(self, texts: list[bytes]):
+        chars = np.frombuffer(b"\n".join(texts).decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
+        breaks = np.flatnonzero(chars == 10)
+        self.start = np.concatenate(([0], breaks + 1))
+        self.end = np.concatenate((breaks, [len(chars)]))
+        self.size = self.end - self.start
+        factors = np.full(len(chars) + 2, _BASE, dtype=np.uint64)
+        factors[0] = 1
+        sums = mixed(chars.astype(np.uint64) + _SALT) * np.multiply.accumulate(factors)[:len(chars)]
+        self.sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(sums, dtype=np.uint64)))
+        factors[1:] = pow(_BASE, -1, 1 << 64)
+        self.back = np.multiply.accumulate(factors)
+
+    def cuts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of what lies outside each segment, and the first and last bound of the segment.
+
+        Rows are cuts, columns lines. The second half cuts a line as if it
+        were one character shorter, as its partner may be.
+        """
+        hashes, firsts, ends = [], [], []
+        for longer in (0, 1):
+            base = self.size - longer
+            for k in range(SEGMENTS):
+                first = self.start + base * k // SEGMENTS
+                end = self.end - (base - base * (k + 1) // SEGMENTS)
+                before = (self.sums[first] - self.sums[self.start]) * self.back[self.start]
+                after = (self.sums[self.end] - self.sums[end]) * self.back[end]
+                hashes.append(mixed(before + mixed(after + _SALT * (base * SEGMENTS + k + 1).astype(np.uint64))))
+                firsts.append(first)
+                ends.append(end)
+        return np.array(hashes), np.array(firsts), np.array(ends)
+
+    def variants(self, close: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashed variants of the segments whose outside is in ``close``, with the line and its role."""
+        outside, first, end = self.cuts()
+        near = in_bitmap(close, outside) & (self.size >= SHORTEST)
+        found = []
+        for role, half in ((_REPLACED, slice(0, SEGMENTS)), (_DELETED, slice(SEGMENTS, None))):
+            _, line = np.nonzero(near[half])
+            begin = first[half][near[half]]
+            place, owner = _stretches(begin, end[half][near[half]] - begin)
+            line = line[owner]
+            start = self.start[line]
+            left = ((self.sums[place] - self.sums[start]) * self.back[start]
+                    + (self.sums[self.end[line]] - self.sums[place + 1]) * self.back[start + 1])
+            where = place - start + 1 if role == _REPLACED else np.zeros(len(place), dtype=np.int64)
+            found.append((self._closed(left, self.size[line] - 1, where), line, np.full(len(line), role)))
+        line = np.flatnonzero(near[:SEGMENTS].any(axis=0))
+        whole = (self.sums[self.end[line]] - self.sums[self.start[line]]) * self.back[self.start[line]]
+        found.append((self._closed(whole, self.size[line], np.zeros(len(line), dtype=np.int64)), line, np.full(len(line), _WHOLE)))
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+    @staticmethod
+    def _closed(hashes: np.ndarray, size: np.ndarray, where: np.ndarray) -> np.ndarray:
+        return mixed(hashes + mixed(size.astype(np.uint64) * _SALT + where.astype(np.uint64)))
+
+
+def _digests(lines: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(blake2b(line, digest_size=16).digest() for line in lines), dtype=np.int64).reshape(-1, 2)
+
+
+def _listed(counts: list[int], columns: dict[str, pa.Array]) -> pa.ListArray:
+    rows = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0] + counts), pa.int32()), rows)
+
+
+def _joined(parts: list[np.ndarray], like: np.ndarray) -> np.ndarray:
+    return np.concatenate([like, *parts])
+
+
+def _line_keys() -> Callable[[Column], Column]:
+    """Number and hashes of every line that isn't blank; short lines have no outsides."""
+    @F.arrow_udf("array<struct<no int, a long, b long, outsides array<long>>>")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            counts, numbers, digests, outsides, sizes = [], [], [], [], []
+            for block in blocks(texts.to_pylist()):
+                split = [text.split(b"\n") for text in block]
+                lines = [line for part in split for line in part]
+                full = np.array([bool(line.strip(b" ")) for line in lines])
+                hashed = _Lines(block)
+                long = hashed.size >= SHORTEST
+                counts += [int(n) for n in np.add.reduceat(full.astype(np.int64), np.cumsum([0] + [len(part) for part in split[:-1]]))]
+                numbers.append(np.concatenate([np.arange(len(part)) for part in split])[full])
+                digests.append(_digests([line for line, some in zip(lines, full) if some]))
+                outsides.append(hashed.cuts()[0].T[full & long].ravel())
+                sizes.append(np.where(long[full], 2 * SEGMENTS, 0))
+            none = np.empty(0, dtype=np.int64)
+            both = _joined(digests, none.reshape(0, 2))
+            bounds = np.cumsum(np.concatenate(([0], *sizes))).astype(np.int32)
+            keys = _joined(outsides, none.view(np.uint64)).view(np.int64)
+            yield _listed(counts, {"no": pa.array(_joined(numbers, none), pa.int32()), "a": pa.array(both[:, 0].copy()), "b": pa.array(both[:, 1].copy()),
+                                   "outsides": pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys))})
+    return read
+
+
+def _close_lines(close) -> Callable[[Column], Column]:
+    """The lines of a text that share what lies outside a segment with another line."""
+    @F.arrow_udf("array<struct<no int, a long, b long, line binary>>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            counts, numbers, found = [], [], []
+            for block in blocks(texts.to_pylist()):
+                hashed = _Lines(block)
+                near = in_bitmap(close.value, hashed.cuts()[0]).any(axis=0) & (hashed.size >= SHORTEST)
+                at = 0
+                for text in block:
+                    lines = text.split(b"\n")
+                    chosen = [no for no in np.flatnonzero(near[at:at + len(lines)]).tolist() if lines[no].strip(b" ")]
+                    at += len(lines)
+                    counts.append(len(chosen))
+                    numbers += chosen
+                    found += [lines[no] for no in chosen]
+            both = _digests(found)
+            yield _listed(counts, {"no": pa.array(numbers, pa.int32()), "a": pa.array(both[:, 0].copy()), "b": pa.array(both[:, 1].copy()),
+                                   "line": pa.array(found, pa.binary())})
+    return find
+
+
+def _variants(close, shared=None) -> Callable[[Column], Column]:
+    """The hashed variants of a line with its role in each; only those in ``shared``, if given."""
+    @F.arrow_udf("array<struct<hash long, role int>>")
+    def emit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lines in batches:
+            counts, hashes, roles = [], [], []
+            for block in blocks(lines.to_pylist()):
+                found, line, role = _Lines(block).variants(close.value)
+                if shared is not None:
+                    met = in_bitmap(shared.value, found)
+                    found, line, role = found[met], line[met], role[met]
+                order = np.lexsort((role, found, line))
+                found, line, role = found[order], line[order], role[order]
+                new = np.ones(len(line), dtype=bool)
+                new[1:] = (np.diff(line) != 0) | (found[1:] != found[:-1]) | (np.diff(role) != 0)
+                counts += np.bincount(line[new], minlength=len(block)).tolist()
+                hashes.append(found[new])
+                roles.append(role[new])
+            none = np.empty(0, dtype=np.int64)
+            yield _listed(counts, {"hash": pa.array(_joined(hashes, none.view(np.uint64)).view(np.int64)),
+                                   "role": pa.array(_joined(roles, none), pa.int32())})
+    return emit
+
+
+def _near_copies(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """``a, b, near``: for distinct lines, the earliest line one edit away, if it is earlier."""
+    spark = texts.sparkSession
+    outsides = lines.select("a", F.explode("outsides").alias("outside"))
+    crowded = outsides.groupBy("outside").agg(F.min("a").alias("_low"), F.max("a").alias("_high")).where("_low <> _high")
+    close = spark.sparkContext.broadcast(bitmap_array(crowded, F.col("outside"), BITS))
+    candidates = texts.select("id", F.explode(_close_lines(close)(F.col("text"))).alias("_l")).select("id", "_l.*") \
+                      .groupBy("a", "b").agg(F.min(F.struct("id", "no")).alias("first"), F.any_value("line").alias("line")).checkpoint()
+    several = candidates.select(F.explode(_variants(close)(F.col("line"))).alias("_v")) \
+                        .groupBy(F.col("_v.hash").alias("hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    shared = spark.sparkContext.broadcast(bitmap_array(several, F.col("hash"), BITS))
+    met = candidates.select("a", "b", "first", F.explode(_variants(close, shared)(F.col("line"))).alias("_v")).select("a", "b", "first", "_v.*")
     known = F.struct("first", "a", "b")
     least = {f"_{role}": F.when(F.col("role") == role, known) for role in (_REPLACED, _WHOLE, _DELETED)}
     told = with_group_facts(met, ["hash"], least)
@@ -88,23 +214,26 @@ def _near_copies(lines: DataFrame) -> DataFrame:
                .when(F.col("role") == _WHOLE, F.col(f"_{_DELETED}")).otherwise(F.col(f"_{_WHOLE}")))
     pairs = told.withColumn("_to", partner).where(F.col("_to.first") < F.col("first")) \
                 .select("a", "b", F.col("_to.first").alias("near"), F.col("_to.a").alias("_a"), F.col("_to.b").alias("_b")).distinct()
-    other = lines.select(F.col("a").alias("_a"), F.col("b").alias("_b"), F.col("line").alias("_line"))
-    verified = pairs.join(lines.select("a", "b", "line"), ["a", "b"]).join(other, ["_a", "_b"]) \
+    line = F.col("line").cast("string")
+    other = candidates.select(F.col("a").alias("_a"), F.col("b").alias("_b"), line.alias("_line"))
+    verified = pairs.join(candidates.select("a", "b", line.alias("line")), ["a", "b"]).join(other, ["_a", "_b"]) \
                     .where(F.levenshtein("line", "_line", 1) >= 0)
-    return verified.groupBy("a", "b").agg(F.min("near").alias("near"))
+    return verified.groupBy("a", "b").agg(F.min("near").alias("near")).checkpoint()
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``repeated``, the numbers from 0 of the lines to drop; only documents that have any."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("no", "line")) \
-                .where(F.trim("line") != "") \
-                .select("id", "no", "line", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    bound_batches(spark)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    lines = texts.select("id", F.explode(_line_keys()(F.col("text"))).alias("_l")).select("id", "_l.*").checkpoint()
+    near = _near_copies(texts, lines)
+    several = lines.groupBy("a").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("a").unionByName(near.select("a"))
+    suspects = flag_members(lines.select("id", "no", "a", "b"), [F.col("a")], bitmap_pages(several, [F.col("a")], BITS), "_met", BITS) \
+        .where("_met").drop("_met")
     place = F.struct("id", "no")
-    firsts = lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.any_value("line").alias("line")).checkpoint()
-    near = _near_copies(firsts)
-    rows = with_group_facts(lines.select("id", "no", "a", "b"), ["a", "b"], {"first": place}, "_n",
-                            lambda groups: groups.join(near, ["a", "b"], "left"))
+    rows = with_group_facts(suspects, ["a", "b"], {"first": place}, "_n", lambda groups: groups.join(near, ["a", "b"], "left"))
     gone = (F.col("first") < place) | F.coalesce(F.col("near") < place, F.lit(False))
     return rows.where(gone).groupBy(F.col("id").alias(id_col)).agg(F.sort_array(F.collect_set("no")).alias("repeated"))
 
