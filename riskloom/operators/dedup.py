@@ -18,19 +18,24 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def distinct_table_rows(df: DataFrame, table: str) -> DataFrame:
+def distinct_table_rows(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
     """The distinct rows of credit table ``table``, using what it promises.
 
     A table without repeated rows is returned as it is. A table whose copies
     share a key is de-duplicated on that key alone: the shuffle hashes a few
     id columns instead of whole rows, and columns no later step reads are
     pruned from the scan. Other tables fall back to whole-row distinct.
+
+    Name the ``columns`` that are used besides the copy key if there is text
+    among them: the result has only these, and is found by hash, not by sorting.
     """
     if table in UNIQUE_ROW_TABLES:
         return df
     keys = COPY_KEYS.get(table)
     if not keys:
         return distinct_rows(df)
+    if columns is not None:
+        return distinct_rows(df.select(*dict.fromkeys([*keys, *columns])))
     # Written as an aggregate rather than dropDuplicates(keys): the same plan,
     # but Spark 4.1 fails to bind attributes when a keyed Deduplicate feeds
     # both sides of a later set operation.
@@ -39,21 +44,6 @@ def distinct_table_rows(df: DataFrame, table: str) -> DataFrame:
               .select(*df.columns))
 
 
-def split_orphans(child: DataFrame, parent: DataFrame, child_key: str,
-                  parent_key: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split ``child`` into rows whose key exists in ``parent`` and orphans.
-
-    A null key never matches, so such rows are orphans. Only the parent's
-    distinct keys take part in the semi and anti joins, and adaptive
-    execution broadcasts them when they are small.
-    """
-    parent_key = parent_key or child_key
-    keys = parent.select(F.col(parent_key).alias(child_key)).where(F.col(child_key).isNotNull()).distinct()
-    accepted = child.join(keys, child_key, "left_semi")
-    orphans = child.join(keys, child_key, "left_anti")
-    return accepted, orphans
-
-
 def tag_orphans(child: DataFrame, parent: DataFrame, child_key: str,
                 parent_key: str | None = None, flag: str = "quarantined") -> DataFrame:
     """``child`` with a boolean ``flag``: true when its key is missing from ``parent``.

@@ -7,11 +7,13 @@ partition and tagged with ``monotonically_increasing_id``, whose upper bits
 are the partition index. The tagged result is checkpointed to the shared
 checkpoint folder, so the per-partition counts and the final numbers come
 from the same materialised data even if executors are lost. Only one count
-per partition reaches the driver.
+per partition reaches the driver, and returns as a small broadcast table.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,21 +28,13 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_no",
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order_cols)
-                .sortWithinPartitions(*order_cols)
-                .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = df.repartitionByRange(num_partitions, *order_cols) if num_partitions else df.repartitionByRange(*order_cols)
+    tagged = ranged.sortWithinPartitions(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _PART_SHIFT)
-    counts = sorted((r["_part"], r["_n"]) for r in
-                    tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect())
-    offsets, running = [], 0
-    for p, c in counts:
-        offsets.append((p, running))
-        running += c
-    if not offsets:
-        return tagged.withColumn(name, F.lit(None).cast("long")).drop("_mid")
-    mapping = F.create_map(*[x for p, off in offsets for x in (F.lit(p), F.lit(off))])
+    counts = sorted(tuple(r) for r in tagged.groupBy(part).agg(F.count(F.lit(1))).collect())
+    ends = list(accumulate((n for _, n in counts), initial=0))
+    offsets = spark.createDataFrame([(p, before) for (p, _), before in zip(counts, ends)], "_part long, _before long")
     local = F.col("_mid") - F.shiftleft(part, _PART_SHIFT)
-    return (tagged.withColumn(name, (local + F.element_at(mapping, part)).cast("long"))
-                  .drop("_mid"))
+    return (tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+                  .withColumn(name, local + F.col("_before")).drop("_mid", "_part", "_before"))

@@ -11,7 +11,7 @@ from riskloom.operators.encode import fit_levels, one_hot_features
 from riskloom.operators.numbering import number_rows
 from riskloom.operators.reshape import to_long
 from riskloom.session import work_dir
-from riskloom.sources.schemas import CREDIT_TABLES, SCHEMAS
+from riskloom.sources.schemas import CREDIT_TABLES
 from riskloom.sources.sinks import mark_done, new_version, write_lines, write_parquet_version
 from riskloom.sources.tables import (numeric_columns, read_applications, read_table, table_format,
                                      string_columns, table_path)
@@ -125,12 +125,12 @@ def categorical_columns(spark: SparkSession, base: str) -> DataFrame:
     """The text-typed columns of each credit table with their 0-based position.
 
     The types come from the tables' own Parquet footers; a table kept as CSV
-    has no stored types, so its declared schema is used.
+    has no stored types, so those it is read with are used.
     """
     rows = []
     for name in CREDIT_TABLES:
         if table_format(spark, base, name) == "csv":
-            schema = SCHEMAS[name]
+            schema = read_table(spark, base, name).schema
         else:
             schema = spark.read.parquet(table_path(base, name)).schema
         for pos, field in enumerate(schema.fields):
@@ -170,8 +170,9 @@ def categorical_cardinality_estimate(spark: SparkSession, base: str,
         F.approx_count_distinct("value", relative_sd).cast("double").alias("levels"))
 
 
-def _numeric_entries(df: DataFrame) -> F.Column:
-    return sparse_entries([F.col(c) for c in feature_columns(df)])
+def _numeric_entries(df: DataFrame, features: list[str]) -> F.Column:
+    """Stored entries of ``features``; one that ``df`` doesn't have is missing."""
+    return sparse_entries([F.col(c) if c in df.columns else F.lit(None) for c in features])
 
 
 def sparse_feature_entries(spark: SparkSession, base: str) -> DataFrame:
@@ -179,7 +180,7 @@ def sparse_feature_entries(spark: SparkSession, base: str) -> DataFrame:
     train = read_table(spark, base, "application_train")
     test = read_table(spark, base, "application_test")
     features = feature_columns(train)
-    parts = [df.select(CUST, F.inline(sparse_entries([F.col(c) for c in features])))
+    parts = [df.select(CUST, F.inline(_numeric_entries(df, features)))
              for df in (train, test)]
     return parts[0].unionByName(parts[1])
 
@@ -189,8 +190,7 @@ def application_train_sparse_lines(spark: SparkSession, base: str,
     """Labelled sparse lines of the training applications, written in id order."""
     train = read_table(spark, base, "application_train")
     features = feature_columns(train)
-    lines = train.select(CUST, sparse_line(sparse_entries([F.col(c) for c in features]),
-                                           F.col("TARGET")).alias("line"))
+    lines = train.select(CUST, sparse_line(_numeric_entries(train, features), F.col("TARGET")).alias("line"))
     out = new_version(out_base or work_dir(spark, "exports", "application_train"))
     write_lines(lines.orderBy(CUST).select("line"), f"{out}/lines")
     spark.createDataFrame(list(enumerate(features)), "idx int, feature string") \
@@ -205,7 +205,7 @@ def application_test_sparse_lines(spark: SparkSession, base: str,
     train = read_table(spark, base, "application_train")
     test = read_table(spark, base, "application_test")
     features = feature_columns(train)
-    lines = test.select(CUST, sparse_line(sparse_entries([F.col(c) for c in features])).alias("line"))
+    lines = test.select(CUST, sparse_line(_numeric_entries(test, features)).alias("line"))
     numbered = number_rows(lines, [F.col(CUST).asc()], "row_no").select(CUST, "row_no", "line")
     out = new_version(out_base or work_dir(spark, "exports", "application_test"))
     write_lines(numbered.orderBy("row_no").select("line"), f"{out}/lines")

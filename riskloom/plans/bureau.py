@@ -107,7 +107,7 @@ def balance_summary(spark: SparkSession, base: str, loans: DataFrame | None = No
     eleven columns null. Months of loans missing from bureau are ignored.
     """
     months = distinct_table_rows(read_table(spark, base, "bureau_balance", missing_tokens=missing_tokens),
-                                 "bureau_balance")
+                                 "bureau_balance", ["STATUS"])
     summary = month_summary(months)
     if loans is None:
         loans = bureau_loans(spark, base, missing_tokens=missing_tokens)

@@ -19,9 +19,6 @@ from riskloom.plans import bureau as bureau_plan
 from riskloom.sources.tables import numeric_columns, read_table, string_columns
 
 CUST, PREV = "SK_ID_CURR", "SK_ID_PREV"
-PAYMENT_COLUMNS = ("NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT",
-                   "DAYS_ENTRY_PAYMENT", "AMT_INSTALMENT", "AMT_PAYMENT")
-BUREAU_TEXT = ("CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE")
 
 
 class Profile:
@@ -89,7 +86,7 @@ def bureau_profile_of(spark: SparkSession, base: str, *, missing_tokens: bool =
     enriched = bureau_plan.loan_enrichment(spark, base, missing_tokens=missing_tokens,
                                            loans=loans, with_applicant=False)
     numeric = numeric_columns(enriched.schema, exclude=("SK_ID_BUREAU", CUST))
-    levels = fit_levels(loans, list(BUREAU_TEXT))
+    levels = fit_levels(loans, string_columns(loans.schema))
     loan_level = mean_share_profile(enriched, numeric, levels, "buro_count")
     per_applicant = bureau_plan.applicant_loan_rollup(loans).select(
         CUST, *bureau_plan.APPLICANT_LOAN_FEATURES)
@@ -108,23 +105,22 @@ def bureau_profile_of(spark: SparkSession, base: str, *, missing_tokens: bool =
 def status_profile(rows: DataFrame, table_codes: dict[str, int], numeric: list[str]) -> DataFrame:
     """Means of ``numeric`` with the distinct-status count and highest code.
 
-    Codes follow the sorted status text, so the highest code is the code of
-    the greatest status text: the codes are applied to one value per
-    applicant instead of to every row.
+    Each status text has a code of its own, so counting codes counts texts.
+    Codes are numbers, which Spark aggregates by hash; texts would be sorted.
     """
+    rows = rows.withColumn("_code", apply_codes("NAME_CONTRACT_STATUS", table_codes))
     return rows.groupBy(CUST).agg(
         *[F.avg(F.col(c).cast("double")).alias(c) for c in numeric],
-        F.count_distinct(status_text("NAME_CONTRACT_STATUS")).alias("NUNIQUE_STATUS"),
-        F.max(status_text("NAME_CONTRACT_STATUS")).alias("_top")) \
-        .withColumn("NUNIQUE_STATUS2", apply_codes("_top", table_codes).cast("long")) \
-        .drop("_top")
+        F.count_distinct("_code").alias("NUNIQUE_STATUS"),
+        F.max("_code").cast("long").alias("NUNIQUE_STATUS2"))
 
 
 def pos_cash_profile_of(spark: SparkSession, base: str, *, missing_tokens: bool = False) -> DataFrame:
     raw = read_table(spark, base, "pos_cash_balance", missing_tokens=missing_tokens)
     codes = fit_codes(raw, "NAME_CONTRACT_STATUS")
     numeric = numeric_columns(raw.schema, exclude=(PREV, CUST))
-    return status_profile(distinct_table_rows(raw, "pos_cash_balance"), codes, numeric)
+    rows = distinct_table_rows(raw, "pos_cash_balance", [CUST, *numeric, "NAME_CONTRACT_STATUS"])
+    return status_profile(rows, codes, numeric)
 
 
 def credit_card_profile_of(spark: SparkSession, base: str, *, missing_tokens: bool = False) -> DataFrame:
@@ -138,7 +134,7 @@ def credit_card_profile_of(spark: SparkSession, base: str, *, missing_tokens: bo
 def payment_profile(rows: DataFrame) -> DataFrame:
     """Mean, maximum and minimum of every payment column per applicant."""
     aggs = []
-    for c in PAYMENT_COLUMNS:
+    for c in numeric_columns(rows.schema, exclude=(PREV, CUST)):
         aggs += [F.avg(F.col(c).cast("double")).alias(f"{c}_MEAN"),
                  F.max(c).alias(f"{c}_MAX"), F.min(c).alias(f"{c}_MIN")]
     return rows.groupBy(CUST).agg(*aggs)
@@ -208,6 +204,6 @@ def contract_status_codes(spark: SparkSession, base: str) -> DataFrame:
 
 def status_value_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per bureau loan and non-null status: how many distinct months had it."""
-    months = distinct_table_rows(read_table(spark, base, "bureau_balance"), "bureau_balance")
+    months = distinct_table_rows(read_table(spark, base, "bureau_balance"), "bureau_balance", ["STATUS"])
     return (months.where(F.col("STATUS").isNotNull())
                   .groupBy("SK_ID_BUREAU", "STATUS").agg(F.count(F.lit(1)).alias("n")))

@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from riskloom.functions.columns import null_missing_tokens
 from riskloom.sources.schemas import SCHEMAS
 
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def table_path(base: str, name: str, file_format: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{file_format}"
@@ -31,7 +33,7 @@ def table_format(spark: SparkSession, base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str, *,
                missing_tokens: bool = False) -> DataFrame:
-    """Read one credit table with its declared schema.
+    """Read one credit table: declared columns with their types, others as they are.
 
     Parquet files are read with their own schema and cast to the declared
     one. A table kept as CSV (``<name>.csv``, with a header row) is read
@@ -47,22 +49,43 @@ def read_table(spark: SparkSession, base: str, name: str, *,
     return conform(spark.read.parquet(table_path(base, name)), name, missing_tokens=missing_tokens)
 
 
+def _numbers_in_text(df: DataFrame, names: list[str]) -> set[str]:
+    """Those of the text columns ``names`` in which every value that isn't missing is a number."""
+    if not names:
+        return set()
+    others = [F.count_if(~null_missing_tokens(F.trim(F.col(c))).rlike(_NUMBER)).alias(f"_{i}") for i, c in enumerate(names)]
+    counts = df.agg(*others).first()
+    return {c for i, c in enumerate(names) if counts[i] == 0}
+
+
 def conform(df: DataFrame, name: str, *, missing_tokens: bool = False,
             from_text: bool = False) -> DataFrame:
-    """Project a batch or streaming read of table ``name`` onto its declared schema.
+    """A batch or streaming read of table ``name`` with the declared types.
 
-    ``from_text`` marks a read whose every column is text (a CSV file):
-    tokens are nulled before the cast in every column.
+    Columns keep their order. Those beyond the declared schema stay, with the
+    type they were read with; true and false count as 1 and 0. ``from_text``
+    marks a read whose every column is text (a CSV file): tokens are nulled
+    before the cast in every column, and an undeclared column is a number if
+    all its values are.
     """
-    schema = SCHEMAS[name]
+    declared = {f.name: f.dataType for f in SCHEMAS[name].fields}
+    absent = [c for c in declared if c not in df.columns]
+    if absent:
+        raise ValueError(f"table {name} lacks the columns {', '.join(absent)}")
+    numbers = _numbers_in_text(df, [c for c in df.columns if c not in declared]) if from_text else set()
     cols = []
-    for field in schema.fields:
+    for field in df.schema.fields:
+        kind = declared.get(field.name, field.dataType)
+        if field.name in numbers:
+            kind = T.DoubleType()
+        elif field.name not in declared and isinstance(kind, T.BooleanType):
+            kind = T.IntegerType()
         c = F.col(field.name)
-        text = isinstance(field.dataType, T.StringType)
+        text = isinstance(kind, T.StringType)
         if from_text and not text:
             c = null_missing_tokens(c)
-        if df.schema[field.name].dataType != field.dataType:
-            c = c.cast(field.dataType)
+        if field.dataType != kind:
+            c = c.cast(kind)
         if missing_tokens and text:
             c = null_missing_tokens(c)
         cols.append(c.alias(field.name))
@@ -72,13 +95,14 @@ def conform(df: DataFrame, name: str, *, missing_tokens: bool = False,
 def read_applications(spark: SparkSession, base: str, *, missing_tokens: bool = True) -> DataFrame:
     """Both application tables as one applicant table with a ``split`` tag.
 
-    Test rows get a null ``TARGET``; the columns follow the training table.
+    Test rows get a null ``TARGET``; the columns follow the training table,
+    and a column that only one of the tables has is null in the other.
     """
     train = read_table(spark, base, "application_train", missing_tokens=missing_tokens)
     test = read_table(spark, base, "application_test", missing_tokens=missing_tokens)
     train = train.withColumn("split", F.lit("train"))
     test = test.withColumn("TARGET", F.lit(None).cast("int")).withColumn("split", F.lit("test"))
-    return train.unionByName(test)
+    return train.unionByName(test, allowMissingColumns=True)
 
 
 def string_columns(schema: T.StructType, exclude: tuple[str, ...] = ()) -> list[str]:

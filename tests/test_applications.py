@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.formatting import fixed6, sparse_entries, sparse_line
 from riskloom.plans import applications, reference_sql
+from riskloom.sources.schemas import SCHEMAS
 from tests.oracle import assert_same_rows, duckdb_result
 
 JOBS = {
@@ -22,6 +23,13 @@ JOBS = {
 }
 
 
+def _applicants(spark, table, ids, **more):
+    """Applicants with nothing known but their ids and the columns in ``more``."""
+    schema = SCHEMAS[table]
+    rows = spark.createDataFrame([(i, *[None] * (len(schema) - 1)) for i in ids], schema)
+    return rows.withColumns({name: F.lit(value) for name, value in more.items()})
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, folder):
@@ -32,7 +40,7 @@ def test_matches_reference_sql(spark, request, name, folder):
 def test_fixed6_matches_c_formatting(spark):
     values = [0.0078125, 1e-9, 2.5, -1.0, 0.5, 1.5, 2.0000005, 123456789.123, 1e20, 1e23,
               -1e-9, 0.0000005, 0.0000015, 209924531072.79376, -465201950477.98157,
-              4503599627370497.0, 999999999.9999995, 1073741823.9999999, -2.5e15 - 0.5]
+              2.0 ** 94, 1e29, -3e30, 2.0 ** 100 - 2.0 ** 47, 1e300, 1.7976931348623157e308, 4503599627370497.0, 999999999.9999995, 1073741823.9999999, -2.5e15 - 0.5]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(fixed6(F.col("v"))).collect()]
     assert got == ["%.6f" % v for v in values]
@@ -50,11 +58,11 @@ def test_sparse_line_cases(spark):
 
 def test_ingest_rejects_repeated_ids(spark, tmp_path):
     # Made-up applicant tables where one id is both a training and a test row.
-    train = spark.createDataFrame([(1, 0, "NA"), (2, 1, "x")], "SK_ID_CURR long, TARGET int, CODE_GENDER string")
-    test = spark.createDataFrame([(2, "y")], "SK_ID_CURR long, CODE_GENDER string")
+    train = _applicants(spark, "application_train", [1, 2])
+    test = _applicants(spark, "application_test", [2])
     train.write.parquet(str(tmp_path / "application_train.parquet"))
     test.write.parquet(str(tmp_path / "application_test.parquet"))
-    with pytest.raises(Exception):
+    with pytest.raises(ValueError, match="applicant id 2 occurs more than once"):
         applications.application_ingest(spark, str(tmp_path), out_base=str(tmp_path / "out"))
 
 
@@ -80,3 +88,18 @@ def test_cardinality_estimate_within_five_percent(spark, request, folder):
     assert set(got) == listed
     for key, n in expected.items():
         assert abs(got[key] - n) <= 0.05 * n, (key, got[key], n)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_undeclared_columns_reach_the_features(spark, tmp_path, file_format):
+    # Made-up applicants with two columns that the library knows nothing about.
+    for table, ids in (("application_train", [1, 2]), ("application_test", [3])):
+        rows = _applicants(spark, table, ids, SHOE_SIZE=41.5, HAIR="4D")
+        rows.write.option("header", True).format(file_format).save(str(tmp_path / f"{table}.{file_format}"))
+    base = str(tmp_path)
+    got = {(r.SK_ID_CURR, r.feature): r.value for r in applications.application_features(spark, base).collect()}
+    assert [got[i, "SHOE_SIZE"] for i in (1, 2, 3)] == [41.5] * 3
+    assert [got[i, "HAIR_4D"] for i in (1, 2, 3)] == [1.0] * 3
+    shares = {r.column_name: r.kept for r in applications.application_column_pruning(spark, base).collect()}
+    assert list(shares)[-2:] == ["SHOE_SIZE", "HAIR"] and shares["HAIR"] and not shares["CODE_GENDER"]
+    assert applications.application_test_sparse_lines(spark, base, str(tmp_path / "out")).first().line.endswith(":41.500000")
