@@ -168,6 +168,7 @@ def _set_links(sets: DataFrame, rule: Rule) -> DataFrame:
     shared = spark.sparkContext.broadcast(_shared_tokens(sets.select(F.explode("tokens").alias("token")), rule.bits))
     nodes = sets.select("row", "n", _trimmer(rule, shared)(F.col("tokens")).alias("_s")) \
                 .select("row", "n", "_s.*").where(F.size("first") > 0).checkpoint()
+    shared.destroy()
     starts = nodes.select("row", "n", F.size("tokens").cast("long").alias("common"),
                           F.posexplode("first").alias("place", "token"))
     typical = F.struct((F.col("n") - F.col("common")).alias("own"), F.col("row").alias("row"))
@@ -209,9 +210,11 @@ def link_texts(docs: DataFrame, rule: Rule, id_col: str = "doc_id", text_col: st
     bound_batches(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"),
                         (F.lit(0).cast("long") if tag is None else tag).alias("tag"))
-    shared = _shared_tokens(texts.select(F.explode(_publisher(rule)(F.col("text"))).alias("token")), rule.bits)
-    sifted = texts.select("id", "tag", _sifter(rule, spark.sparkContext.broadcast(shared))(F.col("text")).alias("_s")) \
+    tokens = texts.select(F.explode(_publisher(rule)(F.col("text"))).alias("token"))
+    shared = spark.sparkContext.broadcast(_shared_tokens(tokens, rule.bits))
+    sifted = texts.select("id", "tag", _sifter(rule, shared)(F.col("text")).alias("_s")) \
                   .select("id", "tag", "_s.*", F.monotonically_increasing_id().alias("row")).checkpoint()
+    shared.destroy()
     alone = sifted.where(F.size("tokens") == 0).select(
         "id", "n", F.col("id").alias("component_id"), "tag", F.col("tag").alias("component_tag"))
 

@@ -148,6 +148,7 @@ def learn(labelled: DataFrame, tokens: list[bytes], text_col: str = "text", lang
                  .groupBy("lang", "piece").agg(F.sum("n").alias("n"))
     # At most one row per piece and language.
     table = counts.toPandas()
+    shared.destroy()
     langs = sorted(table["lang"].unique())
     shares = np.full((pieces.size, len(langs)), SMOOTHING)
     shares[table["piece"].to_numpy(), np.searchsorted(langs, table["lang"])] += table["n"].to_numpy()
