@@ -19,8 +19,13 @@ POS_INF = float("inf")
 NEG_INF = float("-inf")
 
 
+def named(name: str) -> Column:
+    """The column called exactly ``name``, dots and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    return named(c) if isinstance(c, str) else c
 
 
 def is_missing_token(c: Column | str) -> Column:
@@ -71,6 +76,10 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def is_infinite(c: Column | str) -> Column:
+    return F.abs(_col(c)) == F.lit(POS_INF)
+
+
 def status_text(c: Column | str) -> Column:
     """A status as text, with a missing one spelled 'nan' so it is a level."""
     return F.coalesce(_col(c).cast("string"), F.lit("nan"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import named
 from riskloom.sources.schemas import COPY_KEYS, UNIQUE_ROW_TABLES
 
 
@@ -35,13 +36,13 @@ def distinct_table_rows(df: DataFrame, table: str, columns: list[str] | None = N
     if not keys:
         return distinct_rows(df)
     if columns is not None:
-        return distinct_rows(df.select(*dict.fromkeys([*keys, *columns])))
+        return distinct_rows(df.select(*map(named, dict.fromkeys([*keys, *columns]))))
     # Written as an aggregate rather than dropDuplicates(keys): the same plan,
     # but Spark 4.1 fails to bind attributes when a keyed Deduplicate feeds
     # both sides of a later set operation.
     rest = [c for c in df.columns if c not in keys]
-    return (df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in rest])
-              .select(*df.columns))
+    return (df.groupBy(*keys).agg(*[F.any_value(named(c)).alias(c) for c in rest])
+              .select(*map(named, df.columns)))
 
 
 def tag_orphans(child: DataFrame, parent: DataFrame, child_key: str,
@@ -58,4 +59,4 @@ def tag_orphans(child: DataFrame, parent: DataFrame, child_key: str,
                   .withColumn("_has_parent", F.lit(True)))
     return (child.join(keys, child_key, "left")
                  .withColumn(flag, F.col("_has_parent").isNull())
-                 .select(*child.columns, flag))
+                 .select(*map(named, child.columns), flag))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import status_text
+from riskloom.functions.columns import named, status_text
 
 
 def fit_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
@@ -22,7 +22,7 @@ def fit_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     if not columns:
         return {}
     pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level"))
+        F.struct(F.lit(c).alias("column"), named(c).cast("string").alias("level"))
         for c in columns])))
     rows = pairs.where(F.col("level").isNotNull()).distinct().collect()
     levels: dict[str, list[str]] = {c: [] for c in columns}
@@ -37,7 +37,7 @@ def one_hot_features(levels: dict[str, list[str]]) -> list[tuple[str, Column]]:
     for column, values in levels.items():
         for level in values:
             out.append((f"{column}_{level}",
-                        F.when(F.col(column) == F.lit(level), F.lit(1)).otherwise(F.lit(0))))
+                        F.when(named(column) == F.lit(level), F.lit(1)).otherwise(F.lit(0))))
     return out
 
 

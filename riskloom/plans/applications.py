@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import is_missing_token, ratio
-from riskloom.functions.formatting import sparse_entries, sparse_line
+from riskloom.functions.columns import is_missing_token, named, ratio
+from riskloom.functions.formatting import sparse_entries
 from riskloom.operators.encode import fit_levels, one_hot_features
 from riskloom.operators.numbering import number_rows
 from riskloom.operators.reshape import to_long
-from riskloom.session import work_dir
+from riskloom.operators.sparse_text import sparse_lines, write_sparse_text
+from riskloom.session import output_dir
 from riskloom.sources.schemas import CREDIT_TABLES
-from riskloom.sources.sinks import mark_done, new_version, write_lines, write_parquet_version
+from riskloom.sources.sinks import (mark_done, new_version, stored, write_feature_names,
+                                    write_parquet_version)
 from riskloom.sources.tables import (numeric_columns, read_applications, read_table, table_format,
                                      string_columns, table_path)
 
 CUST = "SK_ID_CURR"
 ID_COLUMNS = ("SK_ID_CURR", "TARGET")
 PRUNE_THRESHOLD = 0.85
+# 2^14 registers: large counts are within 1% of the truth, small ones exact.
+SKETCH_BITS = 14
 
 
 def feature_columns(apps: DataFrame) -> list[str]:
@@ -45,7 +49,7 @@ def application_feature_exprs(apps: DataFrame,
     """Named model-input features: numerics, ``loan_to_income``, indicators."""
     if levels is None:
         levels = application_levels(apps)
-    numeric = [(c, F.col(c).cast("double")) for c in feature_columns(apps)]
+    numeric = [(c, named(c).cast("double")) for c in feature_columns(apps)]
     indicators = [(name, expr.cast("double")) for name, expr in one_hot_features(levels)]
     return numeric + [("loan_to_income", loan_to_income_column())] + indicators
 
@@ -62,7 +66,7 @@ def application_ingest(spark: SparkSession, base: str, out_base: str | None = No
     repeated = apps.groupBy(CUST).count().where(F.col("count") > 1).limit(1).collect()
     if repeated:
         raise ValueError(f"applicant id {repeated[0][CUST]} occurs more than once")
-    out_base = out_base or work_dir(spark, "applicants")
+    out_base = out_base or output_dir(spark, base, "applicants")
     return spark.read.parquet(write_parquet_version(apps, out_base))
 
 
@@ -94,7 +98,7 @@ def application_column_pruning(spark: SparkSession, base: str) -> DataFrame:
     """Training null share of every application column and whether it is kept."""
     train = read_table(spark, base, "application_train", missing_tokens=True)
     columns = [c for c in train.columns if c not in ID_COLUMNS]
-    shares = train.agg(*[F.avg(F.col(c).isNull().cast("double")).alias(f"_s{i}")
+    shares = train.agg(*[F.avg(named(c).isNull().cast("double")).alias(f"_s{i}")
                          for i, c in enumerate(columns)])
     out = to_long(shares, [], [(c, F.col(f"_s{i}")) for i, c in enumerate(columns)],
                   feature_col="column_name", value_col="null_share")
@@ -108,7 +112,7 @@ def missing_token_counts(spark: SparkSession, base: str) -> DataFrame:
         df = read_table(spark, base, name)
         cols = string_columns(df.schema)
         agg = df.agg(*[x for i, c in enumerate(cols) for x in (
-            F.count_if(F.col(c).isNull()).alias(f"_n{i}"),
+            F.count_if(named(c).isNull()).alias(f"_n{i}"),
             F.count_if(is_missing_token(c)).alias(f"_t{i}"))])
         pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                    F.col(f"_n{i}").cast("long").alias("nulls"),
@@ -139,20 +143,14 @@ def categorical_columns(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, position int")
 
 
-def categorical_cardinality_estimate(spark: SparkSession, base: str,
-                                     relative_sd: float = 0.004) -> DataFrame:
+def categorical_cardinality_estimate(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct non-null levels of every text column of the credit tables.
 
     All text columns of all tables are unpivoted to ``(table_name,
-    column_name, value)`` rows and one HyperLogLog++ sketch is kept per
-    column. The sketches merge map-side, so the shuffle carries one
-    fixed-size sketch per column and partition instead of the values, and
-    the aggregation row stays narrow however many columns there are. A
-    column whose values are all null gives 0.
-
-    The default precision keeps 2^17 registers per column (about 100 KB):
-    two levels then rarely share a register, so even a column with a
-    handful of levels is counted to within a few percent.
+    column_name, value)`` rows, and one HyperLogLog sketch is kept per column.
+    The sketches merge map-side, so the shuffle carries one compact sketch per
+    column and partition instead of the values. A column whose values are all
+    null gives 0.
     """
     parts = []
     for name in CREDIT_TABLES:
@@ -160,19 +158,19 @@ def categorical_cardinality_estimate(spark: SparkSession, base: str,
         cols = string_columns(df.schema)
         if not cols:
             continue
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), named(c).alias("value"))
                           for c in cols])
         parts.append(df.select(F.lit(name).alias("table_name"), F.inline(pairs)))
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)
     return values.groupBy("table_name", "column_name").agg(
-        F.approx_count_distinct("value", relative_sd).cast("double").alias("levels"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS)), F.lit(0)).cast("double").alias("levels"))
 
 
-def _numeric_entries(df: DataFrame, features: list[str]) -> F.Column:
-    """Stored entries of ``features``; one that ``df`` doesn't have is missing."""
-    return sparse_entries([F.col(c) if c in df.columns else F.lit(None) for c in features])
+def _known(df: DataFrame, features: list[str]) -> list[F.Column]:
+    """The ``features`` of ``df``; one that it doesn't have is missing."""
+    return [named(c) if c in df.columns else F.lit(None) for c in features]
 
 
 def sparse_feature_entries(spark: SparkSession, base: str) -> DataFrame:
@@ -180,8 +178,7 @@ def sparse_feature_entries(spark: SparkSession, base: str) -> DataFrame:
     train = read_table(spark, base, "application_train")
     test = read_table(spark, base, "application_test")
     features = feature_columns(train)
-    parts = [df.select(CUST, F.inline(_numeric_entries(df, features)))
-             for df in (train, test)]
+    parts = [df.select(CUST, F.inline(sparse_entries(_known(df, features)))) for df in (train, test)]
     return parts[0].unionByName(parts[1])
 
 
@@ -190,25 +187,59 @@ def application_train_sparse_lines(spark: SparkSession, base: str,
     """Labelled sparse lines of the training applications, written in id order."""
     train = read_table(spark, base, "application_train")
     features = feature_columns(train)
-    lines = train.select(CUST, sparse_line(_numeric_entries(train, features), F.col("TARGET")).alias("line"))
-    out = new_version(out_base or work_dir(spark, "exports", "application_train"))
-    write_lines(lines.orderBy(CUST).select("line"), f"{out}/lines")
-    spark.createDataFrame(list(enumerate(features)), "idx int, feature string") \
-         .coalesce(1).write.parquet(f"{out}/features")
+    out = new_version(out_base or output_dir(spark, base, "exports", "application_train"))
+    write_sparse_text(train, f"{out}/lines", features, "TARGET", order_key=CUST)
+    write_feature_names(spark, features, f"{out}/features")
     mark_done(spark, out)
-    return lines
+    return sparse_lines(train, [CUST], features, "TARGET")
 
 
 def application_test_sparse_lines(spark: SparkSession, base: str,
                                   out_base: str | None = None) -> DataFrame:
     """Unlabelled sparse lines of the test applications plus the row manifest."""
-    train = read_table(spark, base, "application_train")
-    test = read_table(spark, base, "application_test")
-    features = feature_columns(train)
-    lines = test.select(CUST, sparse_line(_numeric_entries(test, features)).alias("line"))
-    numbered = number_rows(lines, [F.col(CUST).asc()], "row_no").select(CUST, "row_no", "line")
-    out = new_version(out_base or work_dir(spark, "exports", "application_test"))
-    write_lines(numbered.orderBy("row_no").select("line"), f"{out}/lines")
-    numbered.select("row_no", CUST).write.parquet(f"{out}/manifest")
+    features = feature_columns(read_table(spark, base, "application_train"))
+    test = number_rows(read_table(spark, base, "application_test"), [F.col(CUST).asc()], "row_no")
+    out = new_version(out_base or output_dir(spark, base, "exports", "application_test"))
+    write_sparse_text(test, f"{out}/lines", _known(test, features))
+    test.select("row_no", CUST).write.parquet(f"{out}/manifest")
+    mark_done(spark, out)
+    return sparse_lines(test, [CUST, "row_no"], _known(test, features))
+
+
+def latest_application_features(spark: SparkSession, base: str) -> DataFrame:
+    """Model input of the applications and each applicant's latest earlier application.
+
+    The latest is the one decided last, ties by the greatest id. Its columns
+    join the application's as ``LAST_<column>``, and every column of the wider
+    table becomes features. One aggregate picks the rows, so all but one per
+    applicant and input part are gone before the shuffle.
+    """
+    earlier = read_table(spark, base, "previous_application", missing_tokens=True)
+    columns = [c for c in earlier.columns if c not in (CUST, "SK_ID_PREV")]
+    row = F.struct(*[named(c).alias(f"LAST_{c}") for c in columns])
+    # Nulls come first in the order of structs, so a missing day is never the latest.
+    latest = earlier.groupBy(CUST).agg(F.max_by(row, F.struct("DAYS_DECISION", "SK_ID_PREV")).alias("_last"))
+    wide = read_applications(spark, base).join(latest, CUST, "left")
+    wide = stored(wide.select(*map(named, wide.drop("_last").columns), "_last.*"))
+    return to_long(wide, [CUST, "split"], application_feature_exprs(wide))
+
+
+def previous_application_sparse_export(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
+    """Single earlier applications as sparse text, labelled with their applicant's default flag.
+
+    Fields are joined by tabs and read ``index=value``. Writes ``train``,
+    ``test`` and the feature names that define the indices.
+    """
+    earlier = read_table(spark, base, "previous_application")
+    features = numeric_columns(earlier.schema, exclude=("SK_ID_PREV", CUST))
+    applicants = read_applications(spark, base).select(CUST, "split", F.col("TARGET").alias("_label"))
+    rows = stored(earlier.select("SK_ID_PREV", CUST, *map(named, features)).join(applicants, CUST))
+    out = new_version(out_base or output_dir(spark, base, "exports", "previous_application"))
+    parts = []
+    for split, label in (("train", "_label"), ("test", None)):
+        own = rows.where(F.col("split") == split)
+        write_sparse_text(own, f"{out}/{split}", features, label, order_key="SK_ID_PREV", item_sep="\t", pair_sep="=")
+        parts.append(sparse_lines(own, ["SK_ID_PREV", "split"], features, label, item_sep="\t", pair_sep="="))
+    write_feature_names(spark, features, f"{out}/features")
     mark_done(spark, out)
-    return numbered
+    return parts[0].unionByName(parts[1])

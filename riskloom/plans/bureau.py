@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import future_flag, open_flag, ratio, zero_fill
+from riskloom.functions.columns import future_flag, named, open_flag, ratio, zero_fill
 from riskloom.operators.dedup import distinct_table_rows
 from riskloom.operators.history import distinct_value_gaps, group_rank, ordered_gaps
+from riskloom.sources.sinks import stored
 from riskloom.sources.tables import read_table
 
 CUST, LOAN = "SK_ID_CURR", "SK_ID_BUREAU"
@@ -33,6 +34,18 @@ def bureau_loans(spark: SparkSession, base: str, *, missing_tokens: bool = False
     return distinct_table_rows(read_table(spark, base, "bureau", missing_tokens=missing_tokens), "bureau")
 
 
+def stored_loans(spark: SparkSession, base: str, *, missing_tokens: bool = False) -> DataFrame:
+    """The distinct loans, found once and written for plans that read them several times."""
+    raw = read_table(spark, base, "bureau", missing_tokens=missing_tokens)
+    return stored(distinct_table_rows(raw, "bureau", raw.columns))
+
+
+def loan_months(spark: SparkSession, base: str, *, missing_tokens: bool = False) -> DataFrame:
+    """The distinct months of ``bureau_balance`` with their status."""
+    raw = read_table(spark, base, "bureau_balance", missing_tokens=missing_tokens)
+    return distinct_table_rows(raw, "bureau_balance", ["STATUS"])
+
+
 def applicant_loan_rollup(loans: DataFrame) -> DataFrame:
     """Every per-applicant bureau feature in one aggregate over the loans."""
     debt = F.sum(zero_fill("AMT_CREDIT_SUM_DEBT"))
@@ -99,29 +112,23 @@ def month_summary(months: DataFrame) -> DataFrame:
         F.max("MONTHS_BALANCE").alias("MONTHS_MAX"))
 
 
-def balance_summary(spark: SparkSession, base: str, loans: DataFrame | None = None,
-                    *, missing_tokens: bool = False) -> DataFrame:
+def balance_summary(loans: DataFrame, months: DataFrame) -> DataFrame:
     """Per distinct bureau loan: months per status, month count, first and last month.
 
     A status the loan never had is null, not 0; a loan without months has all
-    eleven columns null. Months of loans missing from bureau are ignored.
+    eleven columns null. Months of loans missing from ``loans`` are ignored.
     """
-    months = distinct_table_rows(read_table(spark, base, "bureau_balance", missing_tokens=missing_tokens),
-                                 "bureau_balance", ["STATUS"])
-    summary = month_summary(months)
-    if loans is None:
-        loans = bureau_loans(spark, base, missing_tokens=missing_tokens)
     ids = loans.select(LOAN).distinct()
-    return ids.join(summary, LOAN, "left").select(LOAN, *BALANCE_SUMMARY_COLUMNS)
+    return ids.join(month_summary(months), LOAN, "left").select(LOAN, *BALANCE_SUMMARY_COLUMNS)
+
 
+def loan_enrichment(loans: DataFrame, months: DataFrame, *, with_applicant: bool = True) -> DataFrame:
+    """Loans with their status summary, flags, gaps and (optionally) applicant features.
 
-def loan_enrichment(spark: SparkSession, base: str, *, missing_tokens: bool = False,
-                    loans: DataFrame | None = None, with_applicant: bool = True) -> DataFrame:
-    """Loans with their status summary, flags, gaps and (optionally) applicant features."""
-    if loans is None:
-        loans = bureau_loans(spark, base, missing_tokens=missing_tokens)
-    summary = balance_summary(spark, base, loans, missing_tokens=missing_tokens)
-    enriched = with_future_gaps(with_opening_gaps(loans)).join(summary, LOAN, "left")
+    ``loans`` and ``months`` hold distinct rows. The loans are read several
+    times, so hand in a table rather than a plan that finds them anew.
+    """
+    enriched = with_future_gaps(with_opening_gaps(loans)).join(month_summary(months), LOAN, "left")
     applicant_cols = []
     if with_applicant:
         per_applicant = applicant_loan_rollup(loans).select(CUST, *APPLICANT_LOAN_FEATURES)
@@ -129,7 +136,7 @@ def loan_enrichment(spark: SparkSession, base: str, *, missing_tokens: bool = Fa
         applicant_cols = list(APPLICANT_LOAN_FEATURES)
     base_cols = [c for c in loans.columns if c != "DAYS_CREDIT_ENDDATE"]
     return enriched.select(
-        *[zero_fill(c).alias(c) if c in ZERO_FILLED else F.col(c) for c in base_cols],
+        *[zero_fill(c).alias(c) if c in ZERO_FILLED else named(c) for c in base_cols],
         *BALANCE_SUMMARY_COLUMNS,
         open_flag("CREDIT_ACTIVE").alias("CREDIT_ACTIVE_BINARY"),
         F.col("DAYS_DIFF"), F.col("DAYS_ENDDATE_DIFF"),
@@ -229,9 +236,9 @@ def loan_recency_rank(spark: SparkSession, base: str) -> DataFrame:
 
 def balance_history_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per bureau loan: its monthly status summary."""
-    return balance_summary(spark, base)
+    return balance_summary(bureau_loans(spark, base), loan_months(spark, base))
 
 
 def bureau_loan_enrichment(spark: SparkSession, base: str) -> DataFrame:
     """Loans with status summary, per-loan flags and gaps and applicant features."""
-    return loan_enrichment(spark, base)
+    return loan_enrichment(stored_loans(spark, base), loan_months(spark, base))

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import named
 from riskloom.operators.dedup import distinct_rows, distinct_table_rows, tag_orphans
 from riskloom.operators.merge import merge_into
-from riskloom.session import work_dir
+from riskloom.session import output_dir
 from riskloom.sources.schemas import HISTORY_TABLES
 from riskloom.sources.sinks import mark_done, new_version
 from riskloom.sources.tables import read_table
@@ -47,7 +48,7 @@ def history_ingest(spark: SparkSession, base: str, out_base: str | None = None)
     once per table. Returns ``table_name, rows_in, repeats, orphans,
     rows_out``.
     """
-    out = new_version(out_base or work_dir(spark, "ingest"))
+    out = new_version(out_base or output_dir(spark, base, "ingest"))
     summaries = []
     for name in HISTORY_TABLES:
         raw = read_table(spark, base, name)
@@ -80,16 +81,16 @@ def orphan_balance_rows(spark: SparkSession, base: str, out_base: str | None = N
     """
     months = read_table(spark, base, "bureau_balance")
     tagged = tag_orphans(months, read_table(spark, base, "bureau"), "SK_ID_BUREAU")
-    out = new_version(out_base or work_dir(spark, "quarantine", "bureau_balance"))
+    out = new_version(out_base or output_dir(spark, base, "quarantine", "bureau_balance"))
     tagged.write.partitionBy("quarantined").parquet(f"{out}/rows")
     mark_done(spark, out)
     rows = spark.read.parquet(f"{out}/rows")
-    return rows.where(F.col("quarantined").cast("boolean")).select(*months.columns)
+    return rows.where(F.col("quarantined").cast("boolean")).select(*map(named, months.columns))
 
 
 def installment_dedup(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
     """Payments without exact re-sent copies; distinct part payments all stay."""
-    out = new_version(out_base or work_dir(spark, "clean", "installments_payments"))
+    out = new_version(out_base or output_dir(spark, base, "clean", "installments_payments"))
     distinct_rows(read_table(spark, base, "installments_payments")).write.parquet(out)
     return spark.read.parquet(out)
 
@@ -100,8 +101,7 @@ def pos_cash_balance_upsert(spark: SparkSession, base: str, table_base: str | No
     Rows sharing a key are copies, so one row per key is taken from the
     input; keys already in the table are replaced, new ones inserted.
     """
-    from riskloom.plans.matrix import folder_key
     keys = ["SK_ID_PREV", "MONTHS_BALANCE"]
     updates = read_table(spark, base, "pos_cash_balance").dropDuplicates(keys)
-    table_base = table_base or work_dir(spark, "tables", "pos_cash_balance", folder_key(base))
+    table_base = table_base or output_dir(spark, base, "tables", "pos_cash_balance")
     return merge_into(spark, table_base, updates, keys)

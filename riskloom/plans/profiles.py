@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import status_text
+from riskloom.functions.columns import named, ratio, status_text
 from riskloom.operators.dedup import distinct_rows, distinct_table_rows
 from riskloom.operators.encode import apply_codes, fit_codes, fit_levels, one_hot_features
 from riskloom.operators.reshape import to_long
@@ -36,11 +36,6 @@ class Profile:
         return to_long(self.wide, [self.key],
                        [(f, F.col(f"_f{i}")) for i, f in enumerate(self.features)], value_type)
 
-    def named(self, prefix: str = "") -> DataFrame:
-        """The wide table with columns named ``prefix + feature``."""
-        return self.wide.select(self.key, *[F.col(f"_f{i}").alias(prefix + f)
-                                            for i, f in enumerate(self.features)])
-
 
 def mean_share_profile(rows: DataFrame, numeric: list[str], levels: dict[str, list[str]],
                        count_name: str, extra: list[tuple[str, Column]] = ()) -> Profile:
@@ -49,7 +44,7 @@ def mean_share_profile(rows: DataFrame, numeric: list[str], levels: dict[str, li
     A mean skips nulls (null when there are none); a share counts null
     values in the denominator only, so a level never seen gives 0.
     """
-    aggs: list[tuple[str, Column]] = [(c, F.avg(F.col(c).cast("double"))) for c in numeric]
+    aggs: list[tuple[str, Column]] = [(c, F.avg(named(c).cast("double"))) for c in numeric]
     aggs += list(extra)
     aggs += [(name, F.avg(indicator)) for name, indicator in one_hot_features(levels)]
     aggs.append((count_name, F.count(F.lit(1)).cast("double")))
@@ -82,9 +77,9 @@ def bureau_profile_of(spark: SparkSession, base: str, *, missing_tokens: bool =
     their mean is the value itself: they are joined to the aggregate instead
     of being copied onto every loan first.
     """
-    loans = bureau_plan.bureau_loans(spark, base, missing_tokens=missing_tokens)
-    enriched = bureau_plan.loan_enrichment(spark, base, missing_tokens=missing_tokens,
-                                           loans=loans, with_applicant=False)
+    loans = bureau_plan.stored_loans(spark, base, missing_tokens=missing_tokens)
+    months = bureau_plan.loan_months(spark, base, missing_tokens=missing_tokens)
+    enriched = bureau_plan.loan_enrichment(loans, months, with_applicant=False)
     numeric = numeric_columns(enriched.schema, exclude=("SK_ID_BUREAU", CUST))
     levels = fit_levels(loans, string_columns(loans.schema))
     loan_level = mean_share_profile(enriched, numeric, levels, "buro_count")
@@ -178,6 +173,26 @@ def installment_profile(spark: SparkSession, base: str) -> DataFrame:
     return installment_profile_of(spark, base)
 
 
+def late_payment_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per applicant: how late and how fully it paid its instalments.
+
+    Part payments of one instalment are taken together: it is settled on the
+    day of the last one, and its amount due counts once. An instalment without
+    a payment day is unpaid and has no delay. Both aggregates combine
+    map-side, so an applicant with very many payments stays spread out.
+    """
+    due = [CUST, PREV, "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT", "AMT_INSTALMENT"]
+    instalments = distinct_rows(read_table(spark, base, "installments_payments")).groupBy(*due).agg(
+        F.max("DAYS_ENTRY_PAYMENT").alias("_settled"), F.sum(F.coalesce("AMT_PAYMENT", F.lit(0.0))).alias("_paid"))
+    late = F.col("_settled") - F.col("DAYS_INSTALMENT")
+    delay = F.when(late > 0, late).when(late.isNotNull(), F.lit(0.0))
+    return instalments.groupBy(CUST).agg(
+        F.count(F.lit(1)).alias("INSTALMENTS"), F.count_if(F.col("_settled").isNull()).alias("UNPAID"),
+        F.avg((late > 0).cast("double")).alias("LATE_SHARE"),
+        F.avg(delay).alias("DELAY_MEAN"), F.max(delay).alias("DELAY_MAX"),
+        ratio(F.sum("_paid"), F.sum("AMT_INSTALMENT")).alias("PAID_RATIO"))
+
+
 def previous_application_one_hot(spark: SparkSession, base: str) -> DataFrame:
     """Every earlier application's text columns as one indicator per level."""
     prev = previous_application_rows(spark, base)

@@ -10,16 +10,20 @@ builds per-partition split histograms. Scoring is a projection.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.plans.matrix import Candidates, candidate_matrix, folder_key, kept_features
-from riskloom.session import work_dir
-from riskloom.sources.sinks import write_parquet_version
+from riskloom.functions.names import safe_names
+from riskloom.plans.matrix import Candidates, candidate_matrix, kept_features
+from riskloom.session import output_dir
+from riskloom.sources.sinks import mark_done, new_version, write_parquet_version
 
 CUST, LABEL = "SK_ID_CURR", "TARGET"
 # Boosting settings: shallow trees, a modest step and row subsampling keep
@@ -29,6 +33,7 @@ TREE_DEPTH = 3
 STEP_SIZE = 0.1
 SUBSAMPLING = 0.8
 SEED = 7
+FOLDS = 5
 
 
 def _finite(column: str) -> F.Column:
@@ -76,5 +81,59 @@ def default_risk_scoring(spark: SparkSession, base: str, out_base: str | None =
     train = rows.where(F.col("split") == "train")
     model = fit_model(train, columns)
     scores = score(model, rows.where(F.col("split") == "test"))
-    out = write_parquet_version(scores, out_base or work_dir(spark, "scores", folder_key(base)))
+    out = write_parquet_version(scores, out_base or output_dir(spark, base, "scores"))
     return spark.read.parquet(out)
+
+
+def scoring_feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Each kept feature's share of influence on the fitted default classifier.
+
+    The share is the gain in purity from splits on the feature, over all trees;
+    a feature that no tree splits on has 0.
+    """
+    c = candidate_matrix(spark, base)
+    features = kept_features(c)
+    rows, columns = model_input(c, features)
+    model = fit_model(rows.where(F.col("split") == "train"), columns)
+    names = safe_names(c.features)
+    shares = model.stages[-1].featureImportances.toArray().tolist()
+    return spark.createDataFrame([(f, names[f], share) for f, share in zip(features, shares)],
+                                 "feature string, column_name string, importance double")
+
+
+def _fold_quality(scores: DataFrame, fold: int) -> float | None:
+    """Area under the ROC curve in one fold; None where it has one label only."""
+    own = scores.where(F.col("fold") == fold)
+    if own.select(LABEL).distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol=LABEL).evaluate(
+        own.select("score", F.col(LABEL).cast("double").alias(LABEL)))
+
+
+def out_of_fold_scoring(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
+    """A default probability for every training applicant from a classifier that never saw it.
+
+    Applicants are dealt into ``FOLDS`` folds by id; each fold is scored by a
+    classifier fitted on the others, all of them at the same time. Writes the
+    ``scores`` and the area under the ROC curve of each fold (``quality``).
+    """
+    c = candidate_matrix(spark, base)
+    rows, columns = model_input(c, kept_features(c))
+    rows = rows.where(F.col("split") == "train").withColumn("fold", F.pmod(CUST, F.lit(FOLDS)).cast("int"))
+
+    def scored(fold: int) -> DataFrame:
+        model = fit_model(rows.where(F.col("fold") != fold), columns)
+        return score(model, rows.where(F.col("fold") == fold))
+    with ThreadPool(FOLDS) as pool:
+        parts = pool.map(scored, range(FOLDS))
+    scores = parts[0]
+    for part in parts[1:]:
+        scores = scores.unionByName(part)
+    out = new_version(out_base or output_dir(spark, base, "out_of_fold_scores"))
+    rows.select(CUST, "fold", F.col(LABEL).cast("int").alias(LABEL)) \
+        .join(scores.select(CUST, F.col(LABEL).alias("score")), CUST).write.parquet(f"{out}/scores")
+    written = spark.read.parquet(f"{out}/scores")
+    quality = [(fold, _fold_quality(written, fold)) for fold in range(FOLDS)]
+    spark.createDataFrame(quality, "fold int, area_under_roc double").coalesce(1).write.parquet(f"{out}/quality")
+    mark_done(spark, out)
+    return written

@@ -8,11 +8,11 @@ global window or driver-side zip is involved.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.numbering import number_rows
-from riskloom.session import work_dir
+from riskloom.session import ensure_checkpoint_dir, output_dir
 from riskloom.sources.sinks import path_exists, utc_stamp
 from riskloom.sources.tables import read_table
 
@@ -23,6 +23,25 @@ _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _SPECIAL = r"^[+-]?(inf|infinity|nan)$"
 
 
+def read_score_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, line_no, line`` of the headerless text files in ``folder``.
+
+    Lines end with a line feed, with or without a carriage return before it.
+    Large files are read in blocks by many tasks; a line's number is its place
+    in its block plus the lines of the blocks before. Only the table of blocks
+    is ordered.
+    """
+    ensure_checkpoint_dir(spark)
+    block = ["file_name", "_start"]
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), F.regexp_replace("value", r"\r\z", "").alias("line")).checkpoint()
+    blocks = lines.groupBy(*block).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("file_name").orderBy("_start")) - F.col("_n")
+    placed = blocks.select(*block, (before - F.col("_first")).alias("_shift"))
+    return lines.join(placed, block).select("file_name", (F.col("_id") + F.col("_shift")).alias("line_no"), "line")
+
+
 def parse_field(field: F.Column) -> F.Column:
     """A trimmed text field as a double, or null when it is not a number."""
     f = F.trim(field)
@@ -63,16 +82,19 @@ def pair_predictions(applicants: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def submission_csv(spark: SparkSession, base: str, out_dir: str | None = None,
-                   stamp: str | None = None) -> DataFrame:
+                   stamp: str | None = None, score_files: str | None = None) -> DataFrame:
     """Pair test applicants with the default probability and write the CSV.
 
+    The scores come from the text files in the folder ``score_files`` if given,
+    else from the table ``prediction_lines``.
+
     The output folder is named by a UTC run stamp to the second and is never
     overwritten: an existing stamp is an error. Nothing is written when the
     checks fail.
     """
-    pairs = pair_predictions(read_table(spark, base, "application_test"),
-                             parse_lines(read_table(spark, base, "prediction_lines")))
-    out_dir = out_dir or work_dir(spark, "submissions")
+    lines = read_score_files(spark, score_files) if score_files else read_table(spark, base, "prediction_lines")
+    pairs = pair_predictions(read_table(spark, base, "application_test"), parse_lines(lines))
+    out_dir = out_dir or output_dir(spark, base, "submissions")
     path = f"{out_dir.rstrip('/')}/submission_{stamp or utc_stamp()}"
     if path_exists(spark, path):
         raise FileExistsError(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -85,10 +85,11 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex[:12])
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def folder_key(base: str) -> str:
+    """A short stable key for an input folder, naming the tables kept for it."""
+    return hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def output_dir(spark: SparkSession, base: str, *parts: str) -> str:
+    """A job's output folder for the tables in ``base``; other input folders have others."""
+    return work_dir(spark, *parts, folder_key(base))

@@ -14,6 +14,9 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.session import fresh_dir
 
 _VERSION_PREFIX = "run-"
 
@@ -106,19 +109,25 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.write.mode("errorifexists").text(path)
 
 
+def write_feature_names(spark: SparkSession, features: list[str], path: str) -> None:
+    """Write the names that define the indices of an export: ``idx, feature``."""
+    spark.createDataFrame(list(enumerate(features)), "idx int, feature string").coalesce(1).write.parquet(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder, for plans that read it several times."""
+    path = fresh_dir(df.sparkSession, "stages")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
-    """A digest of the inputs' paths, sizes and modification times.
+    """A digest of the name, length and modification time of every input file.
 
     Used to name reusable intermediate tables: a changed input gets a new
-    name instead of reusing a stale result.
+    name instead of reusing a stale result. Spark lists the files; their
+    content isn't read.
     """
-    h = hashlib.sha1(salt.encode("utf-8"))
-    for p in sorted(paths):
-        fs, jpath, _ = _jvm_fs(spark, p)
-        h.update(p.encode("utf-8"))
-        if fs.exists(jpath):
-            summary = fs.getContentSummary(jpath)
-            status = fs.getFileStatus(jpath)
-            h.update(f"{summary.getLength()}:{summary.getFileCount()}:"
-                     f"{status.getModificationTime()}".encode("utf-8"))
-    return h.hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sorted(paths))
+    count, digest = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha1(f"{salt}:{count}:{digest}".encode("utf-8")).hexdigest()[:16]

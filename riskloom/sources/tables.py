@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import null_missing_tokens
+from riskloom.functions.columns import named, null_missing_tokens
 from riskloom.sources.schemas import SCHEMAS
 
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -53,7 +53,7 @@ def _numbers_in_text(df: DataFrame, names: list[str]) -> set[str]:
     """Those of the text columns ``names`` in which every value that isn't missing is a number."""
     if not names:
         return set()
-    others = [F.count_if(~null_missing_tokens(F.trim(F.col(c))).rlike(_NUMBER)).alias(f"_{i}") for i, c in enumerate(names)]
+    others = [F.count_if(~null_missing_tokens(F.trim(named(c))).rlike(_NUMBER)).alias(f"_{i}") for i, c in enumerate(names)]
     counts = df.agg(*others).first()
     return {c for i, c in enumerate(names) if counts[i] == 0}
 
@@ -80,7 +80,7 @@ def conform(df: DataFrame, name: str, *, missing_tokens: bool = False,
             kind = T.DoubleType()
         elif field.name not in declared and isinstance(kind, T.BooleanType):
             kind = T.IntegerType()
-        c = F.col(field.name)
+        c = named(field.name)
         text = isinstance(kind, T.StringType)
         if from_text and not text:
             c = null_missing_tokens(c)

@@ -6,9 +6,11 @@ state store. The checkpoint folder records offsets and state, so a stopped
 job resumes where it was without losing or double-counting rows.
 """
 
+from riskloom.streaming.level_shares import bureau_profile_stream, previous_application_profile_stream
 from riskloom.streaming.profiles import (balance_history_stream, bureau_balance_stream_dedup,
                                          credit_card_profile_stream, installment_profile_stream,
                                          pos_cash_profile_stream)
 
-__all__ = ["balance_history_stream", "bureau_balance_stream_dedup", "credit_card_profile_stream",
-           "installment_profile_stream", "pos_cash_profile_stream"]
+__all__ = ["balance_history_stream", "bureau_balance_stream_dedup", "bureau_profile_stream",
+           "credit_card_profile_stream", "installment_profile_stream", "pos_cash_profile_stream",
+           "previous_application_profile_stream"]

@@ -23,9 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.columns import status_text
 from riskloom.operators.encode import apply_codes, fit_codes
 from riskloom.plans.bureau import BALANCE_SUMMARY_COLUMNS, bureau_loans, month_summary
-from riskloom.plans.matrix import folder_key
 from riskloom.plans.profiles import payment_profile
-from riskloom.session import ensure_checkpoint_dir, work_dir
+from riskloom.session import ensure_checkpoint_dir, folder_key, output_dir
 from riskloom.sources.schemas import COPY_KEYS as COPY_KEYS_OF_TABLES
 from riskloom.sources.tables import numeric_columns
 from riskloom.streaming.sinks import (current_rows, run_to_end, start_append_stream,
@@ -50,7 +49,7 @@ def drop_resent(stream: DataFrame, table: str) -> DataFrame:
 
 def _out(spark: SparkSession, job: str, base: str, out: str | None) -> str:
     ensure_checkpoint_dir(spark)
-    return out or work_dir(spark, "streams", job, folder_key(base))
+    return out or output_dir(spark, base, "streams", job)
 
 
 def _start(spark: SparkSession, updates: DataFrame, out: str, trigger: dict | None,

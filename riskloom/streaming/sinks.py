@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.functions.columns import named
 from riskloom.sources.sinks import finished, list_children
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -57,12 +58,14 @@ def start_update_stream(updates: DataFrame, out: str, *, trigger: dict | None =
     return writer.start()
 
 
-def _finished_batches_upto(spark: SparkSession, out: str) -> int | None:
-    """The highest batch id up to which every batch folder is complete."""
+def _finished_batches_upto(spark: SparkSession, out: str, after: int = -1) -> int | None:
+    """The highest batch id up to which every batch folder later than ``after`` is complete."""
     ids = sorted(int(n.split("=", 1)[1]) for n in list_children(spark, f"{out}/changes")
                  if n.startswith("batch_id="))
-    upto = None
+    upto = after if after >= 0 else None
     for i in ids:
+        if i <= after:
+            continue
         if not finished(spark, f"{out}/changes/batch_id={i}"):
             break
         upto = i
@@ -84,24 +87,27 @@ def latest_snapshot(spark: SparkSession, out: str) -> tuple[str, int] | None:
 
 def current_rows(spark: SparkSession, out: str, keys: list[str],
                  upto: int | None = None) -> DataFrame:
-    """The latest row of every key: the newest snapshot plus the batches after it.
+    """The latest row of every key: the newest snapshot plus the finished batches after it.
 
+    A batch that is still being written, or written again, doesn't count yet.
     With ``upto`` only the batches up to that id count.
     """
-    log = spark.read.parquet(f"{out}/changes")
-    if upto is not None:
-        log = log.where(F.col("batch_id") <= F.lit(upto))
     snapshot = latest_snapshot(spark, out)
-    if snapshot is not None and (upto is None or snapshot[1] <= upto):
+    if snapshot is not None and upto is not None and snapshot[1] > upto:
+        snapshot = None
+    done = _finished_batches_upto(spark, out, snapshot[1] if snapshot else -1)
+    last = -1 if done is None else done if upto is None else min(done, upto)
+    log = spark.read.parquet(f"{out}/changes").where(F.col("batch_id") <= F.lit(last))
+    if snapshot is not None:
         path, covered = snapshot
         batch_type = log.schema["batch_id"].dataType
         log = (log.where(F.col("batch_id") > F.lit(covered))
                   .unionByName(spark.read.parquet(path)
                                .withColumn("batch_id", F.lit(covered).cast(batch_type))))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    latest = log.groupBy(*map(named, keys)).agg(
+        F.max_by(F.struct(*map(named, values)), F.col("batch_id")).alias("_row"))
+    return latest.select(*map(named, keys), "_row.*")
 
 
 def compact_changelog(spark: SparkSession, out: str, keys: list[str]) -> str | None:
