@@ -164,8 +164,10 @@ def categorical_cardinality_estimate(spark: SparkSession, base: str) -> DataFram
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)
+    # A sketch passes over empty strings, so every value gets a mark before it.
+    marked = F.concat(F.lit("="), F.col("value"))
     return values.groupBy("table_name", "column_name").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS)), F.lit(0)).cast("double").alias("levels"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(marked, SKETCH_BITS)), F.lit(0)).cast("double").alias("levels"))
 
 
 def _known(df: DataFrame, features: list[str]) -> list[F.Column]:

@@ -87,11 +87,14 @@ def test_feature_split_drift_matches_brute_force(spark, sf001):
             values = [r[i + 1] for r in rows if r["split"] == split]
             present = [v for v in values if v is not None]
             share = 1.0 - len(present) / len(values)
-            mean = sum(present) / len(present) if present else None
+            finite = [v for v in present if not math.isinf(v)]
+            mean = sum(finite) / len(finite) if finite else None
             g = got[f]
             assert math.isclose(getattr(g, f"{split}_null_share"), share, abs_tol=1e-12)
+            infinite = getattr(g, f"{split}_infinite_share")
+            assert math.isclose(infinite, (len(present) - len(finite)) / len(values), abs_tol=1e-12)
             got_mean = getattr(g, f"{split}_mean")
             if mean is None:
                 assert got_mean is None
-            elif not (math.isinf(mean) or math.isnan(mean)):
+            else:
                 assert math.isclose(got_mean, mean, rel_tol=1e-9, abs_tol=1e-9), (f, split)

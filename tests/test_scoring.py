@@ -37,3 +37,23 @@ def test_held_out_auc(spark):
         pytest.skip("held-out set too small to judge")
     auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="TARGET").evaluate(scored)
     assert auc >= 0.65, auc
+
+
+def test_importance_is_a_share_of_every_kept_feature(spark, sf001):
+    got = scoring.scoring_feature_importance(spark, sf001).collect()
+    c = matrix.candidate_matrix(spark, sf001)
+    assert [r.feature for r in got] == matrix.kept_features(c)
+    assert len({r.column_name.lower() for r in got}) == len(got)
+    assert min(r.importance for r in got) >= 0 and abs(sum(r.importance for r in got) - 1) < 1e-6
+
+
+def test_out_of_fold_scores(spark, tmp_path):
+    base = os.path.join(data_root(), "sf0.1")
+    got = scoring.out_of_fold_scoring(spark, base, str(tmp_path))
+    train = spark.read.parquet(f"{base}/application_train.parquet").select("SK_ID_CURR", "TARGET")
+    assert got.count() == train.count()
+    assert got.select("SK_ID_CURR", "TARGET").exceptAll(train).isEmpty()
+    assert got.where("fold <> SK_ID_CURR % 5 or score is null or score not between 0 and 1").isEmpty()
+    run, = tmp_path.iterdir()
+    quality = [r.area_under_roc for r in spark.read.parquet(f"{run}/quality").collect()]
+    assert len(quality) == 5 and sum(quality) / 5 >= 0.65, quality

@@ -59,3 +59,18 @@ def test_submission_fails_and_writes_nothing(spark, tmp_path):
     pairs = {r.SK_ID_CURR: r.TARGET
              for r in submission.pair_predictions(apps, submission.parse_lines(good)).collect()}
     assert pairs == {1: 0.9, 2: 0.8, 3: 0.7}
+
+
+def test_score_files_read_line_by_line(spark, tmp_path):
+    # Made-up score files: carriage returns, spaces, an empty line and no line feed at the end.
+    (tmp_path / "b.csv").write_bytes(b"0.1,0.9\r\n 0.2 ,0.8 \n\n0.3,0.7")
+    (tmp_path / "a.csv").write_bytes(b"".join(b"%d,0.5\n" % i for i in range(300)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    spark.conf.set("spark.sql.files.openCostInBytes", "10")
+    try:
+        got = {(r.file_name, r.line_no): r.line for r in submission.read_score_files(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    want = {("b.csv", i): line for i, line in enumerate(["0.1,0.9", " 0.2 ,0.8 ", "", "0.3,0.7"])}
+    assert got == want | {("a.csv", i): f"{i},0.5" for i in range(300)}
