@@ -3,12 +3,13 @@
 Pages with equal payloads are stored once: the one with the smallest id is a
 response, the others are revisits that refer to it.
 
-A payload may itself hold the marker that begins a record. Reading therefore
-cuts the files at every marker and takes each piece for a candidate, whose
-header tells where its successor begins. Starting from the beginning of each
-file, the successors are followed by pointer jumping, which doubles the steps
-in every round; candidates that are never reached are parts of a payload and
-go back into the record before them. Large files are read by many tasks.
+A payload or an address may itself hold the marker that begins a record.
+Reading therefore cuts the files at every marker and takes each piece for a
+candidate, whose header tells where its successor begins. Starting from the
+beginning of each file, the successors are followed by pointer jumping, which
+doubles the steps in every round; candidates that are never reached are parts
+of a record and go back into the one before them. Large files are read by many
+tasks.
 
 Null payloads count as empty, null ids and addresses are written as nothing.
 Rows that repeat both id and payload share a role. No pages give no records.
@@ -101,6 +102,27 @@ def _header(text: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(text, rf"(?i)\r\n{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
+def _candidates(pieces: DataFrame) -> DataFrame:
+    """``file, at, to``: where the successor of each piece begins, if its header tells.
+
+    A header that holds the marker itself goes on in the next pieces, up to
+    the first with a blank line.
+    """
+    text = F.substring_index(F.col("piece").cast("string"), RECORD_END, 1)
+    ended = F.octet_length(text) < F.octet_length("piece")
+    heads = pieces.select("file", "at", _header(text, "Content-Length").alias("length"),
+                          F.when(ended, F.col("at") + len(MARK) + F.octet_length(text)).alias("end")).checkpoint()
+    files = heads.where("end is null").select("file").distinct()
+    onward = Window.partitionBy("file").orderBy(F.desc("at"))
+    told = F.last(F.when(F.col("length").isNotNull(), F.struct("at", "length")), ignorenulls=True).over(onward)
+    joined = heads.join(files, "file", "left_semi").select(
+        "file", "at", told.alias("_told"), F.last("end", ignorenulls=True).over(onward).alias("end"))
+    joined = joined.select("file", "at", F.when(F.col("_told.at") < F.col("end"), F.col("_told.length")).alias("length"), "end")
+    length = F.try_to_number("length", F.lit("9" * 18)).cast("long")
+    return heads.join(files, "file", "left_anti").unionByName(joined).select(
+        "file", "at", (F.col("end") + 2 * len(RECORD_END) + length).alias("to"))
+
+
 def reached(candidates: DataFrame) -> DataFrame:
     """Those of ``candidates`` (``file, at, to``) that a chain of successors from 0 reaches."""
     ensure_checkpoint_dir(candidates.sparkSession)
@@ -122,9 +144,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     bound_batches(spark)
     pieces = _pieces(spark, path)
-    header = F.substring_index(F.col("piece").cast("string"), RECORD_END, 1)
-    length = F.try_to_number(_header(header, "Content-Length"), F.lit("9" * 18)).cast("long")
-    candidates = pieces.select("file", "at", (F.col("at") + len(MARK) + F.octet_length(header) + 8 + length).alias("to")).checkpoint()
+    candidates = _candidates(pieces).checkpoint()
     real = reached(candidates).withColumn("_real", F.lit(True))
     # What isn't reached belongs to the last record that begins before it.
     told = candidates.select("file", "at").join(real, ["file", "at"], "left")

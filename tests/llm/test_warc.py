@@ -19,7 +19,7 @@ def _pages():
     html = [None, "", "é😀", TRAP, TRAP * 3, "WARC/1.", "ends WARC/1.0\r\n", "\r\n\r\n", "same", "same", "same"]
     html += [rng.choice(["a", "ü", "WARC/1.", "\r\n"]) * rng.randint(1, 900) for _ in range(120)]
     rng.shuffle(html)
-    rows = [(i, f"http://own.example/{i}\r\nX: y", h, "own") for i, h in enumerate(html)]
+    rows = [(i, f"http://own.example/{'WARC/1.0/' * (i % 4)}{i}\r\nX: y", h, "own") for i, h in enumerate(html)]
     return rows + [rows[3]]
 
 
