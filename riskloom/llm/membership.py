@@ -67,6 +67,11 @@ def flag_members(rows: DataFrame, keys: list[Column], pages: DataFrame, name: st
                   .drop("_page", "_bit", "_bits"))
 
 
+def row_key(id_: Column, text: Column) -> Column:
+    """The id in a struct, so that null ids meet in joins too; rows without one are told apart by their text."""
+    return F.struct(id_.alias("id"), F.when(id_.isNull(), F.md5(text.cast("binary"))).alias("text"))
+
+
 def attach_few(rows: DataFrame, key: str, few: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
     """Left join ``few`` (one row per ``key``) when most rows have no partner.
 

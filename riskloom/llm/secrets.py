@@ -6,8 +6,8 @@ its postings leaves the few documents in which a rule can match, and only
 there is the expression run. Rules without a mandatory trigram are run over
 every text.
 
-Null texts count as empty and have no secrets. Rows that share an id are
-scanned each on its own. An empty table gives an empty result.
+Null texts count as empty and have no secrets. Rows that share an id, or have
+none, are scanned each on its own. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.membership import attach_few
+from riskloom.llm.membership import attach_few, row_key
 from riskloom.llm.trigrams import ANY, Query, trigram_query
 
 
@@ -97,7 +97,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Positions count code points; ``end`` is exclusive.
     """
-    docs = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    docs = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     asked = [(n, trigram_query(r.pattern)) for n, r in enumerate(rules)]
     indexed = [(n, q) for n, q in asked if q != ANY]
     if indexed:
@@ -110,7 +110,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             here = F.coalesce(F.array_contains("_rules", place[n]), F.lit(False)) & here
         found.append(F.coalesce(F.when(here, _spans(rule, n)), F.array()))
     spans = F.transform(F.sort_array(F.concat(*found)), lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    return docs.select(F.col("_id").alias(id_col), spans.alias("spans"))
+    return docs.select(F.col("_id.id").alias(id_col), spans.alias("spans"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,5 +48,12 @@ def test_matches_every_earlier_line(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == _expected(rows)
 
 
+def test_rows_without_an_id(spark):
+    again, near = "a line that comes again", "a line that comes agaim"
+    rows = [(None, f"{again}\nb\n{again}\nc"), (None, "d\ne\nf\ng"), (1, f"h\n{near}\ne")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"], r["repeated"]) for r in got) == [(f"{again}\nb\nc", 1), ("d\ne\nf\ng", 0), ("h", 2)]
+
+
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -33,9 +33,10 @@ def _expected(text):
 def test_spans_match_plain_search(spark):
     texts = _texts()
     rows = [(i, t, "own") for i, t in enumerate(texts)] + [(0, "AKIA" + "B" * 20, "own")]
+    rows += [(None, t, "own") for t in ("password: hunter2x", "AKIA" + "C" * 20, "none")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, _rules string")
-    got = sorted((r["doc_id"], [tuple(s) for s in r["spans"]]) for r in secrets.find_secrets(docs).collect())
-    assert got == sorted((i, _expected(t)) for i, t, _ in rows)
+    got = [(r["doc_id"], [tuple(s) for s in r["spans"]]) for r in secrets.find_secrets(docs).collect()]
+    assert sorted(got, key=str) == sorted(((i, _expected(t)) for i, t, _ in rows), key=str)
 
 
 def test_empty_table(spark):
