@@ -15,8 +15,10 @@ from riskloom.session import fresh_dir
 
 
 def keep_recognised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised."""
+    """Documents whose language is recognised; an error if there are texts but no labels to learn from."""
     model = language_id.learn_from_documents(docs)
+    if not model.langs and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no language can be recognised: no document outside the held-out third has both a text and a lang")
     found = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"),
                         language_id.identify(spark, model, F.col("text")).alias("_found"))
     return found.where(F.col("_found.lang") != language_id.UNKNOWN).select("_row.*")

@@ -26,3 +26,14 @@ def test_stages_keep_clean_documents_only(spark, tmp_path):
     kept = corpus_pipeline.run(spark, str(tmp_path))
     assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars", "token_ids"]
     assert sorted(r["doc_id"] for r in kept.collect()) == [*range(10), 20]
+
+
+def test_texts_without_any_label_are_an_error(spark, tmp_path):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(i, "some text", None) for i in range(9)], "doc_id long, text string, lang string")
+    with pytest.raises(ValueError, match="no language"):
+        corpus_pipeline.keep_recognised(spark, docs, str(tmp_path))
+    assert corpus_pipeline.keep_recognised(spark, docs.limit(0), str(tmp_path)).count() == 0
