@@ -26,8 +26,9 @@ from riskloom.llm.bpe import RANK_FILE, read_ranks
 from riskloom.llm.words import Words, blocks, hash_words, mixed, powers, word_bytes
 
 UNKNOWN = "und"
-#: Longest piece in bytes, and how many bytes of a word are cut into pieces at a time.
-LONGEST_PIECE, LONGEST_WORD = 8, 32
+#: How many bytes of a word are cut into pieces at a time; a piece may be all of them and the blank before.
+LONGEST_WORD = 32
+LONGEST_PIECE = LONGEST_WORD + 1
 #: Added to every count, so that no piece is impossible.
 SMOOTHING = 0.1
 _LETTERS = word_bytes(bytes(b for b in range(0x80) if not chr(b).isalpha()))
@@ -58,7 +59,8 @@ class Pieces:
         """The number of each piece, -1 for other strings."""
         slots = (hashes >> self.shift).astype(np.int64)
         found = self.table[slots]
-        wrong = np.flatnonzero((found >= 0) & (self.hashes[found] != hashes))
+        taken = np.flatnonzero(found >= 0)
+        wrong = taken[self.hashes[found[taken]] != hashes[taken]]
         while len(wrong):
             slots[wrong] = (slots[wrong] + 1) % len(self.table)
             found[wrong] = self.table[slots[wrong]]
@@ -103,8 +105,8 @@ def _counter(shared):
                     _, counts, groups = _distinct(Words(block, _LETTERS, LONGEST_WORD))
                     for own, letters in groups:
                         for _, _, found in pieces.within(letters):
-                            real = found >= 0
-                            total += np.bincount(found[real], counts[own][real], pieces.size)
+                            real = np.flatnonzero(found >= 0)
+                            np.add.at(total, found[real], counts[own[real]])
         for lang, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int64()),

@@ -15,18 +15,19 @@ from riskloom.llm import language_id as lid
 def _segmentations(word: bytes):
     if not word:
         yield ()
-    for k in range(1, min(len(word), lid.LONGEST_PIECE) + 1):
+    for k in range(1, len(word) + 1):
         for rest in _segmentations(word[k:]):
             yield (word[:k], *rest)
 
 
 def test_forward_pass_sums_all_segmentations():
-    tokens = [b"a", b"b", b"ab", b" a", b" ab", b"bab", b"X", b"1", b"abab"]
+    tokens = [b"a", b"b", b"ab", b" a", b" ab", b"bab", b"X", b"1", b"abab", b" something"]
     pieces = lid.Pieces(tokens)
     shares = np.random.default_rng(2).random((pieces.size, 2))
     model = lid.Model(pieces, ["x", "y"], shares)
     number = lambda t: int(pieces.find(lid.hash_words(np.frombuffer(t, np.uint8), np.array([0]), np.array([len(t)])))[0])
-    for word in (b" abab", b" b", b" babab"):
+    assert number(b" something") >= 0
+    for word in (b" abab", b" b", b" babab", b" something"):
         got = model.word_scores(np.frombuffer(word, np.uint8)[None, :])[0]
         for k in range(2):
             total = sum(math.prod(shares[number(p), k] for p in cut) for cut in _segmentations(word)
