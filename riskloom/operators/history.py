@@ -6,14 +6,25 @@ so they are computed on ``(applicant, date)`` groups, which a partial
 aggregate builds before the shuffle and whose count per applicant is bounded
 by the span of days, not by the number of rows. The result is joined back on
 ``(applicant, date)``.
+
+Ranks need every row. They come from one range-partitioned sort, in which a
+busy applicant lies in several partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from riskloom.operators.numbering import number_rows
+from riskloom.functions.columns import named
+from riskloom.operators.numbering import PART_SHIFT
+from riskloom.session import ensure_checkpoint_dir
 
 
 def distinct_value_gaps(df: DataFrame, group: str, order_col: str, id_col: str, *,
@@ -50,15 +61,71 @@ def ordered_gaps(df: DataFrame, group: str, order_col: str, id_col: str, gap_col
                   .drop("_first_id", "_gap"))
 
 
-def group_rank(df: DataFrame, group: str, order: list, rank_col: str) -> DataFrame:
-    """1-based position of each row within its group in the given order.
+def _differs(column: pa.Array) -> np.ndarray:
+    """Which values differ from the one before them; nulls are equal."""
+    before, after = column.slice(0, len(column) - 1), column.slice(1)
+    changed = pc.fill_null(pc.not_equal(before, after), True).to_numpy(zero_copy_only=False)
+    both_null = pc.and_(before.is_null(), after.is_null()).to_numpy(zero_copy_only=False)
+    return changed & ~both_null
+
+
+@F.arrow_udf(LongType())
+def _rank_in_part(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """Positions from 1 within runs of equal values, over all batches of a sorted partition."""
+    last, run = None, 0
+    for columns in batches:
+        columns = columns if isinstance(columns, tuple) else (columns,)
+        n = len(columns[0])
+        if not n:
+            yield pa.array([], pa.int64())
+            continue
+        new = np.zeros(n, dtype=bool)
+        new[0] = last != [c[0].as_py() for c in columns]
+        for column in columns:
+            new[1:] |= _differs(column)
+        at = np.arange(n)
+        ranks = at - np.maximum.accumulate(np.where(new, at, -run)) + 1
+        last, run = [c[n - 1].as_py() for c in columns], int(ranks[-1])
+        yield pa.array(ranks)
+
+
+def _carried(parts: list) -> list[tuple[int, int]]:
+    """Per sorted partition, how many rows of its first group lie in the partitions before it."""
+    found, last, run = [], None, 0
+    for part in parts:
+        carried = run if part["_first"] == last else 0
+        found.append((part["_part"], carried))
+        # A group that fills its partition goes on from the one before.
+        run = part["_run"] + (carried if part["_run"] == part["_n"] else 0)
+        last = part["_last"]
+    return found
+
+
+def group_rank(df: DataFrame, group: str | list[str], order: list[Column], rank_col: str) -> DataFrame:
+    """Add ``rank_col``: the 1-based position (long) of each row within its group in the given order.
 
-    The order must be total (end it with a unique id). Rows are numbered
-    globally with a range-partitioned sort, which splits even one very large
-    group over many tasks, and each group's first number is subtracted.
+    Rows with a null group are a group too. The order must be total for a
+    defined result (end it with a unique id). One range shuffle sorts the
+    table by group and order, which splits even one very large group over many
+    tasks; rows are then counted where they lie. Only what concerns the
+    borders leaves a partition: its first and last group and how far the last
+    one has come, one row a partition, from which the ranks that a group
+    begins with in the next partition follow.
     """
-    numbered = number_rows(df, [F.col(group).asc()] + list(order), "_row_no")
-    starts = numbered.groupBy(group).agg(F.min("_row_no").alias("_start"))
-    return (numbered.join(starts, group)
-                    .withColumn(rank_col, (F.col("_row_no") - F.col("_start") + 1).cast("int"))
-                    .drop("_row_no", "_start"))
+    ensure_checkpoint_dir(df.sparkSession)
+    groups = [named(g) for g in ([group] if isinstance(group, str) else group)]
+    keys = [g.asc() for g in groups] + list(order)
+    ranked = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                .withColumn("_rank", _rank_in_part(*groups)).withColumn("_mid", F.monotonically_increasing_id())
+                .checkpoint())
+    part = F.shiftright("_mid", PART_SHIFT)
+    value = F.struct(*groups)
+    borders = ranked.groupBy(part.alias("_part")).agg(
+        F.min_by(value, "_mid").alias("_first"), F.max_by(value, "_mid").alias("_last"),
+        F.max_by("_rank", "_mid").alias("_run"), F.count(F.lit(1)).alias("_n"))
+    carried = df.sparkSession.createDataFrame(_carried(sorted(borders.collect(), key=lambda b: b["_part"])),
+                                              "_part long, _carried long")
+    in_first_group = F.col("_rank") == F.col("_mid") - F.shiftleft(part, PART_SHIFT) + 1
+    rank = F.col("_rank") + F.when(in_first_group, F.col("_carried")).otherwise(0)
+    return (ranked.withColumn("_part", part).join(F.broadcast(carried), "_part")
+                  .withColumn(rank_col, rank).drop("_part", "_mid", "_rank", "_carried"))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from riskloom.session import ensure_checkpoint_dir
 
-_PART_SHIFT = 33
+#: Upper bits of ``monotonically_increasing_id`` are the partition, the others the place in it.
+PART_SHIFT = 33
 
 
 def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_no",
@@ -31,10 +32,10 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_no",
     ranged = df.repartitionByRange(num_partitions, *order_cols) if num_partitions else df.repartitionByRange(*order_cols)
     tagged = ranged.sortWithinPartitions(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), _PART_SHIFT)
+    part = F.shiftright(F.col("_mid"), PART_SHIFT)
     counts = sorted(tuple(r) for r in tagged.groupBy(part).agg(F.count(F.lit(1))).collect())
     ends = list(accumulate((n for _, n in counts), initial=0))
     offsets = spark.createDataFrame([(p, before) for (p, _), before in zip(counts, ends)], "_part long, _before long")
-    local = F.col("_mid") - F.shiftleft(part, _PART_SHIFT)
+    local = F.col("_mid") - F.shiftleft(part, PART_SHIFT)
     return (tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
                   .withColumn(name, local + F.col("_before")).drop("_mid", "_part", "_before"))

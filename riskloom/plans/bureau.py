@@ -231,7 +231,7 @@ def loan_recency_rank(spark: SparkSession, base: str) -> DataFrame:
     loans = bureau_loans(spark, base).select(LOAN, CUST, "DAYS_CREDIT")
     ranked = group_rank(loans, CUST, [F.col("DAYS_CREDIT").desc(), F.col(LOAN).asc()],
                         "recency_rank")
-    return ranked.select(LOAN, CUST, "DAYS_CREDIT", "recency_rank")
+    return ranked.select(LOAN, CUST, "DAYS_CREDIT", F.col("recency_rank").cast("int").alias("recency_rank"))
 
 
 def balance_history_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -56,6 +56,27 @@ def test_group_rank_with_a_hot_group(spark, history):
     assert {r.loan: r.rank for r in got.collect()} == want
 
 
+def test_group_rank_over_many_partitions(spark):
+    # Made up: groups that fill several partitions, null groups and texts; 40 partitions, small batches.
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice([None, "a", "a", "a", "b", f"g{i % 50}"]), rnd.choice([None, 1, 2])) for i in range(4000)]
+    want, seen = {}, {}
+    for i, a, b in sorted(rows, key=lambda r: (r[1] is not None, r[1] or "", r[2] is not None, r[2] or 0, r[0])):
+        seen[a, b] = want[i] = seen.get((a, b), 0) + 1
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.execution.arrow.maxRecordsPerBatch",
+                                             "spark.sql.adaptive.coalescePartitions.enabled")}
+    for k, v in zip(before, ("40", "7", "false")):
+        spark.conf.set(k, v)
+    try:
+        df = spark.createDataFrame(rows, "id long, a string, b int")
+        got = group_rank(df, ["a", "b"], [F.col("id").asc()], "rank").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.id: r["rank"] for r in got} == want
+    assert group_rank(df.limit(0), "a", [F.col("id").asc()], "rank").collect() == []
+
+
 def test_ordered_gaps_with_ties(spark, history):
     got = ordered_gaps(history, "cust", "day", "loan", "gap", descending=True)
     want = {}
