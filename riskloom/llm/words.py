@@ -88,6 +88,24 @@ def blocks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
         yield block
 
 
+def stretches(text: bytes, table: np.ndarray, most: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """``text`` in stretches of at most ``most`` bytes, cut between words; only a word that is longer makes a longer one."""
+    text = text.lower() if len(text) > most else text
+    at = 0
+    while len(text) - at > most:
+        gaps = np.flatnonzero(~table[np.frombuffer(text, dtype=np.uint8, count=most, offset=at)])
+        end = at + most
+        if len(gaps):
+            end = at + int(gaps[-1]) + 1
+        else:
+            while end < len(text) and not len(gaps):
+                gaps = np.flatnonzero(~table[np.frombuffer(text, dtype=np.uint8, count=min(most, len(text) - end), offset=end)])
+                end = end + int(gaps[0]) + 1 if len(gaps) else min(end + most, len(text))
+        yield text[at:end]
+        at = end
+    yield text[at:]
+
+
 class Words:
     """The words of a block of texts; ``first[i]:first[i + 1]`` are those of text i."""
 
