@@ -128,4 +128,4 @@ def group_rank(df: DataFrame, group: str | list[str], order: list[Column], rank_
     in_first_group = F.col("_rank") == F.col("_mid") - F.shiftleft(part, PART_SHIFT) + 1
     rank = F.col("_rank") + F.when(in_first_group, F.col("_carried")).otherwise(0)
     return (ranked.withColumn("_part", part).join(F.broadcast(carried), "_part")
-                  .withColumn(rank_col, rank).drop("_part", "_mid", "_rank", "_carried"))
+                  .select(*map(named, df.columns), rank.alias(rank_col)))
