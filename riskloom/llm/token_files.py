@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import accumulate
@@ -44,12 +45,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MAGIC = b"IDS1"
 _HEADER = struct.Struct("<4sI8sI")
 PACK_BYTES = 1 << 20
-#: The dictionary is trained on at most so many documents of at most so many characters, those with the least hashes.
+#: The dictionary is trained on about so many documents, chosen by a hash of their id, those of at most so many characters.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 2000, 16_000
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
 #: Words whose ids a worker remembers in each of two generations, and the longest ones among them.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 48
+REMEMBERED, LONGEST_REMEMBERED = 800_000, 48
 
 _SPACES = re.compile(r"\s\s")
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
@@ -73,33 +74,61 @@ class IdEncoder:
         self.tokenizer = Tokenizer.from_file(file)
         if self.tokenizer.normalizer is not None or type(self.tokenizer.pre_tokenizer).__name__ != "ByteLevel":
             raise ValueError(f"{file} is not a plain byte-level BPE")
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.type = np.dtype(self.code)
         self.characters = _byte_characters()
         self.pattern = regex.compile(PATTERN)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-
-    def _piece(self, model, piece: str) -> bytes:
-        found = model.tokenize(piece.encode().decode("latin-1").translate(self.characters))
-        return np.array([t.id for t in found], dtype=self.type).tobytes()
-
-    def _part(self, model, text: str) -> bytes:
-        return b"".join([self._piece(model, piece) for piece in self.pattern.findall(text)])
+        self.signs: dict[str, bytes] = {}
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of one pre-token."""
+        found = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.characters))
+        return array(self.code, [t.id for t in found]).tobytes()
+
+    def _letters(self, letters: str) -> bytes:
+        """The ids of a pre-token of letters with a blank before them, which is a word too."""
+        found = self.known.get(letters) or self.older.get(letters) or self._piece(" " + letters)
+        if len(letters) <= LONGEST_REMEMBERED:
+            self.known[letters] = found
+        return found
+
+    def _other(self, piece: str) -> bytes:
+        """The ids of any other pre-token, mostly signs between words."""
+        if piece[:1] == " " and piece[1:].isalpha():
+            return self._letters(piece[1:])
+        if piece not in self.signs:
+            if len(piece) > 3:
+                return self._piece(piece)
+            self.signs[piece] = self._piece(piece)
+        return self.signs[piece]
+
+    def _part(self, text: str) -> bytes:
+        return b"".join(map(self._other, self.pattern.findall(text)))
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word with a blank before it; letters and one more character are two pre-tokens."""
+        if word.isalpha():
+            return self._letters(word)
+        if word[:-1].isalpha():
+            return self._letters(word[:-1]) + self._other(word[-1])
+        return self._part(" " + word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of ``type``."""
         if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        known, model = self.known, self.tokenizer.model
+            self.known, self.older, self.signs = {}, self.known, {}
+        known = self.known
         out = []
         for text in texts:
             first, *words = _SINGLE_BLANK.split(text) if _SPACES.search(text) else text.split(" ")
             long = {}
             for word in set(words).difference(known):
-                ids = self.older.get(word) or self._part(model, " " + word)
+                ids = self.older.get(word) or self._word(word)
                 (known if len(word) <= LONGEST_REMEMBERED else long)[word] = ids
             known.update(long)
-            out.append(self._part(model, first) + b"".join(map(known.__getitem__, words)))
+            out.append(self._part(first) + b"".join(map(known.__getitem__, words)))
             for word in long:
                 del known[word]
         return out
@@ -185,9 +214,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
     bound_batches(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     encoder = IdEncoder(tokenizer_file)
-    hashed = F.xxhash64("id", F.length("text"))
-    sample = docs.where(F.length("text").between(1, SAMPLE_CHARACTERS)).orderBy(hashed, "id").limit(SAMPLE_DOCUMENTS)
-    trained = train_dictionary(encoder.encode([r["text"] for r in sample.select("text").collect()]))
+    # About as many rows as wanted have a hash under this share of all; the limit only guards against repeated rows.
+    one_in = 1 + docs.count() // SAMPLE_DOCUMENTS
+    sample = docs.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).where(F.length("text").between(1, SAMPLE_CHARACTERS))
+    trained = train_dictionary(encoder.encode([r["text"] for r in sample.select("text").limit(2 * SAMPLE_DOCUMENTS).collect()]))
     dictionary = trained and trained.as_bytes()
     spark.createDataFrame([(_digest(dictionary), dictionary)], "digest binary, dictionary binary").coalesce(1) \
          .write.parquet(f"{path}/dictionary")
