@@ -8,14 +8,18 @@ versions, so a rerun replaces the current output without appending twice.
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.functions.columns import named
 from riskloom.operators.dedup import distinct_rows, distinct_table_rows, tag_orphans
 from riskloom.operators.merge import merge_into
 from riskloom.session import output_dir
-from riskloom.sources.schemas import HISTORY_TABLES
+from riskloom.sources.schemas import CREDIT_TABLES, HISTORY_TABLES
 from riskloom.sources.sinks import mark_done, new_version
 from riskloom.sources.tables import read_table
 
@@ -72,6 +76,45 @@ def history_ingest(spark: SparkSession, base: str, out_base: str | None = None)
     return result
 
 
+def table_contents(table: DataFrame, name: str) -> DataFrame:
+    """Per column of ``table``: rows, nulls, and what its values add up to.
+
+    ``table_name, column_name, rows, missing, characters, line_feeds, total``:
+    text columns are measured in code points and line feeds, numeric ones by
+    their sum; what doesn't apply is null.
+    """
+    none = F.lit(None)
+    measures = []
+    for field in table.schema:
+        c, text = named(field.name), isinstance(field.dataType, T.StringType)
+        size = F.coalesce(F.sum(F.length(c)), F.lit(0)) if text else none
+        feeds = F.coalesce(F.sum(F.length(c) - F.length(F.replace(c, F.lit("\n"), F.lit("")))), F.lit(0)) if text else none
+        measures.append(F.struct(
+            F.lit(field.name).alias("column_name"), F.count(F.lit(1)).alias("rows"), F.count_if(c.isNull()).alias("missing"),
+            size.cast("long").alias("characters"), feeds.cast("long").alias("line_feeds"),
+            (none if text else F.sum(c.cast("double"))).cast("double").alias("total")))
+    return table.agg(F.array(*measures).alias("_m")).select(F.lit(name).alias("table_name"), F.inline("_m"))
+
+
+def csv_extract_ingest(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
+    """Load the eight CSV extracts in ``base`` into tables and tell what each column of them holds.
+
+    Quoted values keep their line breaks, commas and quotes however a file is
+    split for reading; missing-value tokens become null in every column. A
+    record with more fields than its header stops the job, and no table counts
+    as loaded before all are.
+    """
+    out = new_version(out_base or output_dir(spark, base, "extracts"))
+
+    def load(name: str) -> DataFrame:
+        read_table(spark, base, name).write.parquet(f"{out}/{name}")
+        return table_contents(spark.read.parquet(f"{out}/{name}"), name)
+    with ThreadPool(len(CREDIT_TABLES)) as pool:
+        contents = pool.map(load, CREDIT_TABLES)
+    mark_done(spark, out)
+    return reduce(DataFrame.unionByName, contents)
+
+
 def orphan_balance_rows(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
     """Monthly statuses whose loan is not in bureau, kept as a multiset.
 

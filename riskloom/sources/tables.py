@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.columns import named, null_missing_tokens
+from riskloom.sources.csv_records import read_csv_records
 from riskloom.sources.schemas import SCHEMAS
 
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -43,8 +44,7 @@ def read_table(spark: SparkSession, base: str, name: str, *,
     the tokens are also nulled in the text columns of a Parquet table.
     """
     if table_format(spark, base, name) == "csv":
-        raw = (spark.read.option("header", True).option("escape", '"')
-               .option("multiLine", False).csv(table_path(base, name, "csv")))
+        raw = read_csv_records(spark, table_path(base, name, "csv"))
         return conform(raw, name, missing_tokens=True, from_text=True)
     return conform(spark.read.parquet(table_path(base, name)), name, missing_tokens=missing_tokens)
 
