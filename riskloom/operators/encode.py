@@ -35,9 +35,8 @@ def one_hot_features(levels: dict[str, list[str]]) -> list[tuple[str, Column]]:
     """``(column_level, indicator)`` for every level; null gives 0 everywhere."""
     out = []
     for column, values in levels.items():
-        for level in values:
-            out.append((f"{column}_{level}",
-                        F.when(named(column) == F.lit(level), F.lit(1)).otherwise(F.lit(0))))
+        value = named(column)
+        out += [(f"{column}_{level}", value.eqNullSafe(level).cast("int")) for level in values]
     return out
 
 

@@ -18,9 +18,9 @@ def to_long(df: DataFrame, keys: list[str], features: list[tuple[str, Column]],
     if not features:
         return df.select(*keys, F.lit(None).cast("string").alias(feature_col),
                          F.lit(None).cast(value_type).alias(value_col)).where(F.lit(False))
-    pairs = F.array(*[F.struct(F.lit(name).alias(feature_col),
-                               expr.cast(value_type).alias(value_col))
-                      for name, expr in features])
+    names = F.lit([name for name, _ in features])
+    pairs = F.transform(F.array(*[expr for _, expr in features]).cast(f"array<{value_type}>"),
+                        lambda value, i: F.struct(F.get(names, i).alias(feature_col), value.alias(value_col)))
     return df.select(*keys, F.inline(pairs))
 
 
