@@ -2,8 +2,8 @@
 
 Each language has a probability for every piece of a fixed vocabulary. A
 word can be cut into pieces in many ways; a forward pass sums the products of
-the piece probabilities over all of them, and a text scores the product over
-its words. The language with the highest score wins.
+the piece probabilities over all of them, however long the word, and a text
+scores the product over its words. The language with the highest score wins.
 
 Piece probabilities are the shares of the pieces among all that occur in the
 labelled texts of a language, from whole texts and all labelled rows. Texts
@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import bound_batches
 from riskloom.llm.bpe import RANK_FILE, read_ranks
-from riskloom.llm.words import Words, blocks, hash_words, mixed, powers, word_bytes
+from riskloom.llm.words import Words, blocks, hash_words, mixed, powers, stretches, word_bytes
 
 UNKNOWN = "und"
-#: How many bytes of a word are cut into pieces at a time; a piece may be all of them and the blank before.
-LONGEST_WORD = 32
-LONGEST_PIECE = LONGEST_WORD + 1
+#: Words of up to so many bytes are scored together with those of the same length.
+SHORT_WORD = 32
+#: Pieces are no longer than this; a blank at their beginning counts.
+LONGEST_PIECE = 33
+#: Probabilities below this are summed anew as logarithms, before they are lost.
+_LEAST = 1e-280
 #: Added to every count, so that no piece is impossible.
 SMOOTHING = 0.1
 _LETTERS = word_bytes(bytes(b for b in range(0x80) if not chr(b).isalpha()))
@@ -76,20 +79,48 @@ class Pieces:
                 running += letter * _POWERS[size - 1]
                 yield start, start + size, self.find(mixed(running + np.uint64(size)))
 
-
-def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Number of each word among the distinct ones, their counts, and (numbers, bytes) by length.
-
-    Every word has a blank before it, as pieces that begin a word do.
+    def within_long(self, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Word, start, end and number of every piece in ``words`` of any length, in order of end and word."""
+        sizes = np.array([len(w) for w in words])
+        first = np.cumsum(sizes) - sizes
+        owner = np.repeat(np.arange(len(words)), sizes)
+        place = np.arange(len(owner)) - first[owner]
+        letters = np.concatenate(words).astype(np.uint64) + np.uint64(1)
+        running, starts = np.zeros(len(letters), dtype=np.uint64), np.arange(len(letters))
+        parts = []
+        for size in range(1, LONGEST_PIECE + 1):
+            starts = starts[place[starts] + size <= sizes[owner[starts]]]
+            running[starts] += letters[starts + size - 1] * _POWERS[size - 1]
+            found = self.find(mixed(running[starts] + np.uint64(size)))
+            real = starts[found >= 0]
+            parts.append((owner[real], place[real], place[real] + size, found[found >= 0]))
+        word, start, end, found = map(np.concatenate, zip(*parts))
+        order = np.lexsort((word, end))
+        return word[order], start[order], end[order], found[order]
+
+
+def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]], np.ndarray, list[np.ndarray]]:
+    """Number of each word among the distinct ones, their counts, and numbers and bytes of the short and of the long ones.
+
+    Short words lie in one array for each length. Every word has a blank
+    before it, as pieces that begin a word do.
     """
     _, first, numbers, counts = np.unique(words.hashes, return_index=True, return_inverse=True, return_counts=True)
     sizes = (words.ends - words.starts)[first]
     groups = []
-    for size in np.unique(sizes):
+    for size in np.unique(sizes[sizes <= SHORT_WORD]):
         own = np.flatnonzero(sizes == size)
         letters = words.data[words.starts[first[own]][:, None] + np.arange(size)]
         groups.append((own, np.concatenate([np.full((len(own), 1), _BLANK, dtype=np.uint8), letters], axis=1)))
-    return numbers, counts, groups
+    long = np.flatnonzero(sizes > SHORT_WORD)
+    spelled = [np.concatenate([[_BLANK], words.data[words.starts[k]:words.ends[k]]]).astype(np.uint8) for k in first[long].tolist()]
+    return numbers, counts, groups, long, spelled
+
+
+def _stretched(texts: list[bytes | None]) -> tuple[np.ndarray, Iterator[list[bytes]]]:
+    """The texts in blocks, very long ones in several pieces, and the text of each piece."""
+    pieces = [(i, piece) for i, text in enumerate(texts) for piece in stretches(text or b"", _LETTERS)]
+    return np.array([i for i, _ in pieces], dtype=np.int64), blocks(piece for _, piece in pieces)
 
 
 def _counter(shared):
@@ -101,12 +132,15 @@ def _counter(shared):
             texts = batch.column("text")
             for lang in dict.fromkeys(langs):
                 total = totals.setdefault(lang, np.zeros(pieces.size))
-                for block in blocks(texts.take(pa.array(np.flatnonzero(langs == lang))).to_pylist()):
-                    _, counts, groups = _distinct(Words(block, _LETTERS, LONGEST_WORD))
+                for block in _stretched(texts.take(pa.array(np.flatnonzero(langs == lang))).to_pylist())[1]:
+                    _, counts, groups, long, spelled = _distinct(Words(block, _LETTERS))
                     for own, letters in groups:
                         for _, _, found in pieces.within(letters):
                             real = np.flatnonzero(found >= 0)
                             np.add.at(total, found[real], counts[own[real]])
+                    if len(long):
+                        word, _, _, found = pieces.within_long(spelled)
+                        np.add.at(total, found, counts[long[word]])
         for lang, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int64()),
@@ -127,17 +161,49 @@ class Model:
         for start, end, found in self.pieces.within(words):
             real = np.flatnonzero(found >= 0)
             reached[end, real] += reached[start, real] * self.shares[found[real]]
-        return np.log(reached[size])
-
-    def text_scores(self, texts: list[bytes]) -> np.ndarray:
-        words = Words(texts, _LETTERS, LONGEST_WORD)
-        numbers, counts, groups = _distinct(words)
+        lost = np.flatnonzero((reached[size] < _LEAST).any(axis=1))
+        reached[size, lost] = 1
+        scores = np.log(reached[size])
+        if len(lost):
+            scores[lost] = self.long_word_scores(list(words[lost]))
+        return scores
+
+    def long_word_scores(self, words: list[np.ndarray]) -> np.ndarray:
+        """The same for words of any length: sums of logarithms, one place after the other in all words at once."""
+        word, start, end, found = self.pieces.within_long(words)
+        sizes = np.array([len(w) for w in words])
+        base = np.cumsum(sizes + 1) - sizes - 1
+        reached = np.zeros((int((sizes + 1).sum()), len(self.langs)))
+        bounds = np.searchsorted(end, np.arange(1, int(sizes.max()) + 2))
+        logs = np.log(self.shares)
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            paths = reached[base[word[a:b]] + start[a:b]] + logs[found[a:b]]
+            # Every byte is a piece, so each word that goes on has a path to this place.
+            new = np.flatnonzero(np.diff(word[a:b], prepend=-1))
+            most = np.maximum.reduceat(paths, new)
+            each = np.repeat(most, np.diff(new, append=b - a), axis=0)
+            reached[base[word[a:b][new]] + end[a]] = most + np.log(np.add.reduceat(np.exp(paths - each), new))
+        return reached[base + sizes]
+
+    def _block_scores(self, texts: list[bytes]) -> np.ndarray:
+        words = Words(texts, _LETTERS)
+        numbers, counts, groups, long, spelled = _distinct(words)
         scores = np.zeros((len(counts), len(self.langs)))
         for own, letters in groups:
             scores[own] = self.word_scores(letters)
+        if len(long):
+            scores[long] = self.long_word_scores(spelled)
         running = np.concatenate([np.zeros((1, len(self.langs))), np.cumsum(scores[numbers], axis=0)])
         return running[words.first[1:]] - running[words.first[:-1]]
 
+    def text_scores(self, texts: list[bytes | None]) -> np.ndarray:
+        """Log-probability of each text in each language."""
+        owners, blocks_ = _stretched(texts)
+        scores = np.zeros((len(texts), len(self.langs)))
+        if len(texts):
+            np.add.at(scores, owners, np.concatenate([self._block_scores(block) for block in blocks_]))
+        return scores
+
 
 def learn(labelled: DataFrame, tokens: list[bytes], text_col: str = "text", lang_col: str = "lang") -> Model:
     """Piece probabilities of every language in ``lang_col``; rows without one are left out."""
@@ -169,13 +235,10 @@ def identify(spark: SparkSession, model: Model, text: Column) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         for texts in batches:
-            found = []
-            for block in blocks(texts.to_pylist()):
-                scores = model.text_scores(block)
-                best = scores.argmax(axis=1)
-                sums = np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-                found += [{"lang": model.langs[k], "score": float(1 / s)} for k, s in zip(best, sums)]
-            yield pa.array(found, kind)
+            scores = model.text_scores(texts.to_pylist())
+            best = scores.argmax(axis=1)
+            sums = np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+            yield pa.array([{"lang": model.langs[k], "score": float(1 / s)} for k, s in zip(best, sums)], kind)
 
     known = score(F.lower(text).cast("binary"))
     none = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -35,6 +36,33 @@ def test_forward_pass_sums_all_segmentations():
             assert got[k] == pytest.approx(math.log(total))
 
 
+def test_words_of_any_length(spark):
+    # Made up: random shares as small as those of a very large corpus, and words of up to 300 bytes.
+    rnd = np.random.default_rng(3)
+    tokens = [b"ab", b"abc", b" a", "漢字".encode(), "漢".encode(), b"bcabcabcabcabcabcabcabcabcabcab"]
+    pieces = lid.Pieces(tokens)
+    model = lid.Model(pieces, ["x", "y"], 10.0 ** -rnd.uniform(1, 14, (pieces.size, 2)))
+    spelled = {int(h): k for k, h in enumerate(pieces.hashes)}
+
+    def number(part: bytes) -> int | None:
+        data = np.frombuffer(part, np.uint8)
+        return spelled.get(int(lid.hash_words(data, np.array([0]), np.array([len(data)]))[0]))
+
+    def score(word: bytes, lang: int) -> float:
+        sums = [Fraction(1)]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[start] * Fraction(float(model.shares[n, lang])) for start in range(max(0, end - 33), end)
+                            if (n := number(word[start:end])) is not None))
+        return math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+    texts = [b"abc", b"abcabc" * 8, "漢字漢".encode() * 12, b"zq" * 16, b"x" * 33, b"abc abc" + b"abc" * 99, b""]
+    got = model.text_scores(texts)
+    for text, row in zip(texts, got):
+        want = [sum(score(b" " + w, k) for w in text.split()) for k in range(2)]
+        assert row == pytest.approx(want, rel=1e-9)
+    # A text in another script changes no other result.
+    assert model.text_scores(texts[:2]) == pytest.approx(got[:2])
+
+
 def test_held_out_accuracy(spark, sf001):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
