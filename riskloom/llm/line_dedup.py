@@ -14,9 +14,9 @@ Lines end with a line feed; blank lines stay. Lines under ``SHORTEST``
 characters go only if they are equal. What counts as earlier is the id, then
 the number of the line; a line stays if its only earlier likes lie more than
 one edit away, also where a chain of edits leads to them. Null texts have no
-lines and stay null. Rows that share an id are one document, and should not
-hold different texts. Rows without an id come first, and are one document only
-if their texts are equal. An empty table gives an empty result.
+lines and stay null. Rows are one document if both their ids and their texts
+are equal; of different texts with the same id, any may be the earlier one.
+Rows without an id come first. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import bound_batches
 from riskloom.llm.groups import with_group_facts
-from riskloom.llm.membership import attach_few, bitmap_array, bitmap_pages, flag_members, in_bitmap, row_key
+from riskloom.llm.membership import attach_few, bitmap_array, bitmap_pages, flag_members, in_bitmap
 from riskloom.llm.words import blocks, mixed
 from riskloom.session import ensure_checkpoint_dir
 
@@ -241,7 +241,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the repeated lines taken out of the text, and ``repeated``, how many."""
-    key = row_key(F.col(id_col), F.col(text_col))
+    key = F.struct(F.col(id_col).alias("id"), F.md5(F.col(text_col).cast("binary")).alias("text"))
     found = repeated_lines(docs.select(key.alias("_id"), F.col(text_col).alias("_text")), "_id", "_text") \
         .withColumnRenamed("repeated", "_gone").checkpoint()
     packed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"), key.alias("_id"))

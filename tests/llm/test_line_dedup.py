@@ -57,3 +57,10 @@ def test_rows_without_an_id(spark):
 
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    # Made up: two texts with id 1; only the first line of the second repeats an earlier one.
+    rows = [(0, "a line that comes twice"), (1, "a line that comes twice\nsecond line, unlike any other"), (1, "something else here\nand one more line of its own")]
+    got = {r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {rows[0][1], "second line, unlike any other", rows[2][1]}
