@@ -173,6 +173,19 @@ def installment_profile(spark: SparkSession, base: str) -> DataFrame:
     return installment_profile_of(spark, base)
 
 
+def instalments_of(payments: DataFrame) -> DataFrame:
+    """The instalments that distinct ``payments`` pay, part payments taken together.
+
+    Adds ``_settled``, the day of the last payment, ``_delay``, the days it came
+    late (0 if it didn't), both null while nothing is paid, and ``_paid``.
+    """
+    due = [CUST, PREV, "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT", "AMT_INSTALMENT"]
+    instalments = payments.groupBy(*due).agg(
+        F.max("DAYS_ENTRY_PAYMENT").alias("_settled"), F.sum(F.coalesce("AMT_PAYMENT", F.lit(0.0))).alias("_paid"))
+    late = F.col("_settled") - F.col("DAYS_INSTALMENT")
+    return instalments.withColumn("_delay", F.when(late > 0, late).when(late.isNotNull(), F.lit(0.0)))
+
+
 def late_payment_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per applicant: how late and how fully it paid its instalments.
 
@@ -181,15 +194,10 @@ def late_payment_profile(spark: SparkSession, base: str) -> DataFrame:
     a payment day is unpaid and has no delay. Both aggregates combine
     map-side, so an applicant with very many payments stays spread out.
     """
-    due = [CUST, PREV, "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT", "AMT_INSTALMENT"]
-    instalments = distinct_rows(read_table(spark, base, "installments_payments")).groupBy(*due).agg(
-        F.max("DAYS_ENTRY_PAYMENT").alias("_settled"), F.sum(F.coalesce("AMT_PAYMENT", F.lit(0.0))).alias("_paid"))
-    late = F.col("_settled") - F.col("DAYS_INSTALMENT")
-    delay = F.when(late > 0, late).when(late.isNotNull(), F.lit(0.0))
-    return instalments.groupBy(CUST).agg(
+    return instalments_of(distinct_rows(read_table(spark, base, "installments_payments"))).groupBy(CUST).agg(
         F.count(F.lit(1)).alias("INSTALMENTS"), F.count_if(F.col("_settled").isNull()).alias("UNPAID"),
-        F.avg((late > 0).cast("double")).alias("LATE_SHARE"),
-        F.avg(delay).alias("DELAY_MEAN"), F.max(delay).alias("DELAY_MAX"),
+        F.avg((F.col("_delay") > 0).cast("double")).alias("LATE_SHARE"),
+        F.avg("_delay").alias("DELAY_MEAN"), F.max("_delay").alias("DELAY_MAX"),
         ratio(F.sum("_paid"), F.sum("AMT_INSTALMENT")).alias("PAID_RATIO"))
 
 
