@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.membership import attach_few, row_key
 from riskloom.llm.trigrams import ANY, Query, trigram_query
+from riskloom.session import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     asked = [(n, trigram_query(r.pattern)) for n, r in enumerate(rules)]
     indexed = [(n, q) for n, q in asked if q != ANY]
     if indexed:
-        docs = attach_few(docs, "_id", candidates(docs, [q for _, q in indexed]))
+        ensure_checkpoint_dir(docs.sparkSession)
+        # Stored, as the join below looks at them twice.
+        docs = attach_few(docs, "_id", candidates(docs, [q for _, q in indexed]).checkpoint())
     place = {n: k for k, (n, _) in enumerate(indexed)}
     found = []
     for n, rule in enumerate(rules):

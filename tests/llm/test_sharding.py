@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -49,3 +50,15 @@ def test_write_shards_makes_a_folder_per_shard(spark, tmp_path):
     sharding.write_shards(df, str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 100
     assert {p.name for p in (tmp_path / "out").glob("shard=*")} == {"shard=0", "shard=1", "shard=2"}
+
+
+def test_sizes_checksums_and_shards_of_whole_texts(spark, tmp_path):
+    texts = ["", "a", "é😀", "long " * 50_000, None]
+    rows = [(i, texts[i % 5]) for i in range(60)] + [(None, "x")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in sharding.shard_documents(spark, str(tmp_path), shards=3).collect()}
+    assert len(got) == len(rows)
+    for id_, text in rows:
+        data = (text or "").encode()
+        assert (got[id_].size, got[id_].text_crc32) == (len(data) + 8, zlib.crc32(data))
+        assert got[id_].grown_shard in (got[id_].shard, 3)
