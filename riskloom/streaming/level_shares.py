@@ -17,7 +17,7 @@ from riskloom.operators.dedup import distinct_table_rows
 from riskloom.plans.bureau import loan_enrichment
 from riskloom.session import ensure_checkpoint_dir, output_dir
 from riskloom.sources.tables import numeric_columns, string_columns
-from riskloom.streaming.sinks import current_rows, run_to_end, start_update_stream
+from riskloom.streaming.sinks import current_rows, run_to_end, start_update_stream, use_rocksdb_state
 from riskloom.streaming.sources import table_stream
 
 CUST, LOAN = "SK_ID_CURR", "SK_ID_BUREAU"
@@ -58,6 +58,7 @@ def current_profile(spark: SparkSession, out: str, count_name: str) -> DataFrame
 def start_previous_application_profile(spark: SparkSession, base: str, out: str, *, trigger: dict | None = None,
                                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the facts about earlier applications current; their table has no repeated rows."""
+    use_rocksdb_state(spark)
     stream = table_stream(spark, base, "previous_application", max_files_per_trigger=max_files_per_trigger)
     return start_update_stream(column_facts(stream, ("SK_ID_PREV", CUST)), out, trigger=trigger)
 
