@@ -13,7 +13,8 @@ order of tokens. The join filters by several such orders:
 
 A group of near copies is not expanded into all pairs: each set is first
 compared with the most typical set it meets, and pairs within a component
-already found are skipped. No pair between different components is.
+already found are skipped. No pair between different components is. Where many
+different sets meet on one token, a grid of tasks shares their pairs.
 
 Shared tokens are noted in a bitmap of fixed size; a fuller one costs time,
 not links. Sets hold 64-bit hashes of n-grams. Null texts and texts without
@@ -48,10 +49,15 @@ _MORE_SHARED = 0.1
 
 @dataclass(frozen=True)
 class Rule:
-    """Sets of ``words``-word n-grams link from a similarity of ``percent`` hundredths."""
+    """Sets of ``words``-word n-grams link from a similarity of ``percent`` hundredths.
+
+    ``together`` sets that share a token are compared by one task; where more
+    meet, they are dealt over a grid of tasks.
+    """
     words: int = 5
     percent: int = 80
     bits: int = 1 << 27
+    together: int = 2048
 
     def overlap(self, size: int) -> int:
         """Tokens that a set of ``size`` must at least share with a partner."""
@@ -172,17 +178,24 @@ def _set_links(sets: DataFrame, rule: Rule) -> DataFrame:
     starts = nodes.select("row", "n", F.size("tokens").cast("long").alias("common"),
                           F.posexplode("first").alias("place", "token"))
     typical = F.struct((F.col("n") - F.col("common")).alias("own"), F.col("row").alias("row"))
-    met = with_group_facts(starts, ["token"], {"_hub": typical}).where("group_size > 1").drop("group_size").checkpoint()
+    met = with_group_facts(starts, ["token"], {"_hub": typical}).where("group_size > 1").checkpoint()
     hubs = met.groupBy("row").agg(F.min("_hub").alias("_hub")).select(F.col("row").alias("a"), F.col("_hub.row").alias("b"))
     # A hub has fewer tokens of its own, or a smaller number, so these links never lead in a circle.
     first = roots(_verified(hubs.where("a <> b"), nodes, rule)).checkpoint()
     placed = met.join(first.select(F.col("node").alias("row"), "component"), "row", "left") \
-                .select("row", "n", "common", "place", "token", F.coalesce("component", "row").alias("component")).checkpoint()
+                .select("row", "n", "common", "place", "token", "group_size", F.coalesce("component", "row").alias("component")).checkpoint()
     mixed_tokens = placed.groupBy("token").agg(F.min("component").alias("_low"), F.max("component").alias("_high")) \
                          .where("_low <> _high").select("token")
     open_ = placed.join(mixed_tokens, "token", "left_semi").join(nodes.select("row", "signature"), "row")
-    left, right = open_.alias("l"), open_.alias("r")
-    pairs = left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.component") < F.col("r.component"))
+    parts = F.ceil(F.col("group_size") / rule.together)
+    open_ = open_.withColumn("_part", F.pmod(F.xxhash64("row"), parts)) \
+                 .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    # The work grows with the pairs, not the bytes, so the partitions are kept from being put together.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    left = open_.repartition(tasks, "token", "_part", "_other").alias("l")
+    right = open_.repartition(tasks, "token", "_other", "_part").alias("r")
+    pairs = left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l._part") == F.col("r._other"))
+                      & (F.col("l._other") == F.col("r._part")) & (F.col("l.component") < F.col("r.component"))
                       & (_most_shared("l", "r") * (100 + rule.percent)
                          >= (F.col("l.n") + F.col("r.n")) * rule.percent)) \
                 .select(F.col("l.row").alias("a"), F.col("r.row").alias("b"),

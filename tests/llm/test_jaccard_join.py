@@ -60,11 +60,11 @@ def _rows():
     return [(i * 7 % 1009, t) for i, t in enumerate(texts)] + [(14, texts[5]), (21, "another text under an id that repeats")]
 
 
-@pytest.mark.parametrize("words,percent,bits", [(4, 85, 1 << 20), (5, 80, 1 << 20), (4, 85, 1 << 15)])
-def test_components_match_all_pairs(spark, words, percent, bits):
+@pytest.mark.parametrize("words,percent,bits,together", [(4, 85, 1 << 20, 2048), (5, 80, 1 << 20, 3), (4, 85, 1 << 15, 7)])
+def test_components_match_all_pairs(spark, words, percent, bits, together):
     rows = _rows()
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, component int").repartition(5)
-    got = jj.link_texts(docs, jj.Rule(words, percent, bits)).select("doc_id", "n_shingles", "component_id")
+    got = jj.link_texts(docs, jj.Rule(words, percent, bits, together)).select("doc_id", "n_shingles", "component_id")
     assert sorted(map(tuple, got.collect())) == _expected(rows, words, percent)
 
 
