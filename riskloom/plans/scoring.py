@@ -10,6 +10,7 @@ builds per-partition split histograms. Scoring is a projection.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -73,14 +74,27 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(CUST, vector_to_array("probability")[1].alias(LABEL))
 
 
-def default_risk_scoring(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
-    """Train on the training applicants and score every test applicant; write the scores."""
+@dataclass(frozen=True)
+class Fitted:
+    """The default classifier with its input rows and the names of its features, in order."""
+    model: PipelineModel
+    rows: DataFrame
+    features: list[str]
+    all_features: list[str]
+
+
+def fitted_classifier(spark: SparkSession, base: str) -> Fitted:
+    """The classifier fitted on all training applicants."""
     c = candidate_matrix(spark, base)
     features = kept_features(c)
     rows, columns = model_input(c, features)
-    train = rows.where(F.col("split") == "train")
-    model = fit_model(train, columns)
-    scores = score(model, rows.where(F.col("split") == "test"))
+    return Fitted(fit_model(rows.where(F.col("split") == "train"), columns), rows, features, c.features)
+
+
+def default_risk_scoring(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
+    """Train on the training applicants and score every test applicant; write the scores."""
+    fitted = fitted_classifier(spark, base)
+    scores = score(fitted.model, fitted.rows.where(F.col("split") == "test"))
     out = write_parquet_version(scores, out_base or output_dir(spark, base, "scores"))
     return spark.read.parquet(out)
 
@@ -91,13 +105,10 @@ def scoring_feature_importance(spark: SparkSession, base: str) -> DataFrame:
     The share is the gain in purity from splits on the feature, over all trees;
     a feature that no tree splits on has 0.
     """
-    c = candidate_matrix(spark, base)
-    features = kept_features(c)
-    rows, columns = model_input(c, features)
-    model = fit_model(rows.where(F.col("split") == "train"), columns)
-    names = safe_names(c.features)
-    shares = model.stages[-1].featureImportances.toArray().tolist()
-    return spark.createDataFrame([(f, names[f], share) for f, share in zip(features, shares)],
+    fitted = fitted_classifier(spark, base)
+    names = safe_names(fitted.all_features)
+    shares = fitted.model.stages[-1].featureImportances.toArray().tolist()
+    return spark.createDataFrame([(f, names[f], share) for f, share in zip(fitted.features, shares)],
                                  "feature string, column_name string, importance double")
 
 
