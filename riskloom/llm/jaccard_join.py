@@ -14,7 +14,8 @@ order of tokens. The join filters by several such orders:
 A group of near copies is not expanded into all pairs: each set is first
 compared with the most typical set it meets, and pairs within a component
 already found are skipped. No pair between different components is. Where many
-different sets meet on one token, a grid of tasks shares their pairs.
+different sets meet on one token, a grid of tasks shares their pairs, and each
+task rules out unlike sets by arrays of sizes and signatures, not pair by pair.
 
 Shared tokens are noted in a bitmap of fixed size; a fuller one costs time,
 not links. Sets hold 64-bit hashes of n-grams. Null texts and texts without
@@ -159,13 +160,56 @@ def _verified(pairs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
     return near.where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * rule.percent).select("a", "b")
 
 
-def _most_shared(left: str, right: str) -> Column:
-    """What two sets can share at most, if the token they meet by is their first common one."""
-    def at_most(one: str, other: str) -> Column:
-        lacked = sum((F.bit_count(F.col(f"{one}.signature")[k].bitwiseAND(F.bitwise_not(F.col(f"{other}.signature")[k])))
-                      for k in range(_SIGNATURE)), F.lit(0))
-        return F.least(F.col(f"{one}.common") - lacked, F.col(f"{one}.common") - F.col(f"{one}.place"))
-    return F.least(at_most(left, right), at_most(right, left))
+def _near_pairs(sets: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the rows that share a ``cell`` and may be similar enough; rows of a cell follow each other.
+
+    Two sets share at most what follows the token they meet by, if that is
+    their first common one, and lack at least the bits of each other's signature.
+    """
+    cell, component, signature = sets["cell"], sets["component"], sets["signature"]
+    rest, common = sets["common"] - sets["place"], sets["common"]
+    end = np.searchsorted(cell, cell, "right")
+    left = np.arange(len(cell))
+    for step in range(1, len(cell)):
+        left = left[left + step < end[left]]
+        if not len(left):
+            break
+        right = left + step
+        least = (sets["n"][left] + sets["n"][right]) * percent
+        near = (component[left] != component[right]) & (np.minimum(rest[left], rest[right]) * (100 + percent) >= least)
+        a, b, least = left[near], right[near], least[near]
+        one, other = signature[a], signature[b]
+        shared = np.minimum(common[a] - np.bitwise_count(one & ~other).sum(axis=1, dtype=np.int64),
+                            common[b] - np.bitwise_count(other & ~one).sum(axis=1, dtype=np.int64))
+        near = shared * (100 + percent) >= least
+        yield a[near], b[near]
+
+
+def _pairer(rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of sets (``a, b``) and their components from rows sorted by ``cell``; a cell is compared as a whole."""
+    def pairs_of(table: pa.Table) -> pa.RecordBatch:
+        sets = {c: table[c].to_numpy() for c in ("row", "n", "common", "place", "component", "cell")}
+        sets["signature"] = table["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, _SIGNATURE)
+        found = [np.concatenate(side) for side in zip((np.empty(0, dtype=np.int64),) * 2, *_near_pairs(sets, rule.percent))]
+        swap = sets["component"][found[0]] > sets["component"][found[1]]
+        a, b = np.where(swap, found[1], found[0]), np.where(swap, found[0], found[1])
+        out = np.unique(np.stack([sets["row"][a], sets["row"][b], sets["component"][a], sets["component"][b]]), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in out], ["a", "b", "_ca", "_cb"])
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            cells = batch["cell"].to_numpy()
+            if not len(cells):
+                continue
+            last = int(np.searchsorted(cells, cells[-1]))
+            if last or waiting and waiting[-1]["cell"][-1].as_py() != cells[0]:
+                yield pairs_of(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
+                waiting = []
+            waiting.append(batch.slice(last))
+        if waiting:
+            yield pairs_of(pa.Table.from_batches(waiting))
+    return pair
 
 
 def _set_links(sets: DataFrame, rule: Rule) -> DataFrame:
@@ -189,17 +233,13 @@ def _set_links(sets: DataFrame, rule: Rule) -> DataFrame:
     open_ = placed.join(mixed_tokens, "token", "left_semi").join(nodes.select("row", "signature"), "row")
     parts = F.ceil(F.col("group_size") / rule.together)
     open_ = open_.withColumn("_part", F.pmod(F.xxhash64("row"), parts)) \
-                 .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+                 .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))) \
+                 .withColumn("cell", F.xxhash64("token", F.least("_part", "_other"), F.greatest("_part", "_other")))
     # The work grows with the pairs, not the bytes, so the partitions are kept from being put together.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    left = open_.repartition(tasks, "token", "_part", "_other").alias("l")
-    right = open_.repartition(tasks, "token", "_other", "_part").alias("r")
-    pairs = left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l._part") == F.col("r._other"))
-                      & (F.col("l._other") == F.col("r._part")) & (F.col("l.component") < F.col("r.component"))
-                      & (_most_shared("l", "r") * (100 + rule.percent)
-                         >= (F.col("l.n") + F.col("r.n")) * rule.percent)) \
-                .select(F.col("l.row").alias("a"), F.col("r.row").alias("b"),
-                        F.col("l.component").alias("_ca"), F.col("r.component").alias("_cb")).distinct().checkpoint()
+    pairs = open_.select("row", "n", "common", "place", "component", "signature", "cell") \
+                 .repartition(tasks, "cell").sortWithinPartitions("cell") \
+                 .mapInArrow(_pairer(rule), "a long, b long, _ca long, _cb long").distinct().checkpoint()
     links = _verified(pairs.select("a", "b"), nodes, rule).join(pairs, ["a", "b"])
     joined = connected_components(links.select(F.col("_ca").alias("a"), F.col("_cb").alias("b")))
     merged = joined.select(F.col("node").alias("component"), F.col("component").alias("_merged"))

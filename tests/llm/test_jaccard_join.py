@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,23 @@ def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 160)] + [(200, 199), (199, 198), (5, 5)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)} | {198: 198, 199: 198, 200: 198}
+
+
+def test_a_cell_of_many_sets_is_compared_as_a_whole():
+    # Made-up sets over 300 tokens, most of them in one cell that spans several batches.
+    rng = np.random.default_rng(4)
+    sizes, cells = rng.integers(100, 130, 90), np.sort(rng.choice([-5, 3, 3, 3, 3, 8], 90))
+    sets = [rng.choice(130, size, replace=False) for size in sizes]
+    bits = np.zeros((90, 1024), dtype=np.uint8)
+    for row, tokens in enumerate(sets):
+        bits[row, tokens] = 1
+    signature = np.packbits(bits, axis=1).view(np.int64)
+    component = rng.integers(0, 60, 90)
+    table = pa.table({"row": np.arange(90), "n": sizes, "common": sizes, "place": np.zeros(90, dtype=np.int32), "component": component,
+                      "signature": pa.array(signature.tolist(), pa.list_(pa.int64())), "cell": cells})
+    got = [tuple(row.values()) for batch in jj._pairer(jj.Rule(percent=80))(iter(table.to_batches(max_chunksize=7)))
+           for row in batch.to_pylist()]
+    near = {tuple(sorted((i, j), key=lambda k: component[k])) for i in range(90) for j in range(i)
+            if cells[i] == cells[j] and component[i] != component[j]
+            and 100 * len(set(sets[i]) & set(sets[j])) >= 80 * len(set(sets[i]) | set(sets[j]))}
+    assert near and sorted(got) == sorted((a, b, component[a], component[b]) for a, b in near)
