@@ -17,8 +17,8 @@ already found are skipped. No pair between different components is. Where many
 different sets meet on one token, a grid of tasks shares their pairs, and each
 task rules out unlike sets by arrays of sizes and signatures, not pair by pair.
 
-Shared tokens are noted in a bitmap of fixed size; a fuller one costs time,
-not links. Sets hold 64-bit hashes of n-grams. Null texts and texts without
+Shared tokens are noted in a bitmap that grows with their number up to a fixed
+size; a fuller one costs time, not links. Sets hold 64-bit hashes of n-grams. Null texts and texts without
 words have an empty set and no links. Every row is a node of its own, also
 where ids repeat; an empty table gives an empty result.
 """
@@ -53,11 +53,12 @@ class Rule:
     """Sets of ``words``-word n-grams link from a similarity of ``percent`` hundredths.
 
     ``together`` sets that share a token are compared by one task; where more
-    meet, they are dealt over a grid of tasks.
+    meet, they are dealt over a grid of tasks. ``bits`` is the most that a
+    bitmap of tokens may have.
     """
     words: int = 5
     percent: int = 80
-    bits: int = 1 << 27
+    bits: int = 1 << 29
     together: int = 2048
 
     def overlap(self, size: int) -> int:
@@ -145,9 +146,9 @@ def _trimmer(rule: Rule, shared) -> Callable[[Column], Column]:
 
 
 def _shared_tokens(tokens: DataFrame, bits: int) -> np.ndarray:
-    """Bitmap of the tokens (``token``) that occur more than once."""
-    several = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    return bitmap_array(several, F.col("token"), bits)
+    """Bitmap of the tokens (``token``) that occur more than once, with at least 16 bits for each as far as ``bits`` allows."""
+    several = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("token").checkpoint()
+    return bitmap_array(several, F.col("token"), min(bits, 1 << max(20, (16 * several.count()).bit_length())))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:

@@ -108,3 +108,10 @@ def test_a_cell_of_many_sets_is_compared_as_a_whole():
             if cells[i] == cells[j] and component[i] != component[j]
             and 100 * len(set(sets[i]) & set(sets[j])) >= 80 * len(set(sets[i]) | set(sets[j]))}
     assert near and sorted(got) == sorted((a, b, component[a], component[b]) for a, b in near)
+
+
+def test_the_bitmap_grows_with_the_shared_tokens(spark):
+    tokens = spark.range(200_000).select(F.xxhash64("id").alias("token"))
+    found = jj._shared_tokens(tokens.unionByName(tokens), jj.Rule().bits)
+    assert 16 * 200_000 <= 8 * len(found) <= 32 * 200_000 * 2
+    assert len(jj._shared_tokens(tokens.unionByName(tokens), 1 << 16)) * 8 == 1 << 16
