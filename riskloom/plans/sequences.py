@@ -19,6 +19,15 @@ PANEL = {"LOANS": "long", "LOANS_WORST": "int", "CONTRACTS": "long", "INSTALMENT
          "CARD_BALANCE": "double", "CARD_LIMIT": "long", "DAYS_LATE": "long"}
 
 
+def _dealt(table: DataFrame, *keys: str) -> DataFrame:
+    """``table`` dealt by ``keys`` over all shuffle partitions, which adaptive execution then leaves apart.
+
+    It goes by bytes, and monthly records pack so well that a task would be
+    given tens of millions of them to hold in memory.
+    """
+    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def applicant_month_panel(spark: SparkSession, base: str) -> DataFrame:
     """Per applicant and month with any record: its bureau loans, instalment contracts and cards side by side.
 
@@ -30,9 +39,9 @@ def applicant_month_panel(spark: SparkSession, base: str) -> DataFrame:
     def rows(table: DataFrame, **own: Column) -> DataFrame:
         return table.select(CUST, MONTH, *[own.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in PANEL.items()])
     one = F.lit(1)
-    months = distinct_table_rows(read_table(spark, base, "bureau_balance"), "bureau_balance", ["STATUS"])
+    months = distinct_table_rows(_dealt(read_table(spark, base, "bureau_balance"), LOAN), "bureau_balance", ["STATUS"])
     loans = months.join(bureau_loans(spark, base).select(LOAN, CUST), LOAN)
-    contracts = distinct_table_rows(read_table(spark, base, "pos_cash_balance"), "pos_cash_balance")
+    contracts = distinct_table_rows(_dealt(read_table(spark, base, "pos_cash_balance"), PREV, MONTH), "pos_cash_balance")
     cards = distinct_table_rows(read_table(spark, base, "credit_card_balance"), "credit_card_balance")
     stacked = reduce(DataFrame.unionByName, [
         rows(loans, LOANS=one, LOANS_WORST=F.when(F.col("STATUS").isin(*DELAY_STATUSES), F.col("STATUS"))),

@@ -41,3 +41,10 @@ def test_level_rates(spark, request, folder):
     got = {tuple(r)[:3]: tuple(r)[3:] for r in target_rates.out_of_fold_level_rates(spark, base).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(v) for k, v in want.items())
+
+
+def test_monthly_records_stay_dealt_over_all_partitions(spark):
+    months = spark.range(400).selectExpr("id % 100 as loan", "id % 2 as month")
+    rows = sequences._dealt(months, "loan").distinct()
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows.count() == 100
