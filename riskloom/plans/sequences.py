@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.dedup import dealt as _dealt
 from riskloom.operators.dedup import distinct_rows, distinct_table_rows
 from riskloom.plans.bureau import bureau_loans
 from riskloom.plans.profiles import instalments_of
@@ -19,15 +20,6 @@ PANEL = {"LOANS": "long", "LOANS_WORST": "int", "CONTRACTS": "long", "INSTALMENT
          "CARD_BALANCE": "double", "CARD_LIMIT": "long", "DAYS_LATE": "long"}
 
 
-def _dealt(table: DataFrame, *keys: str) -> DataFrame:
-    """``table`` dealt by ``keys`` over all shuffle partitions, which adaptive execution then leaves apart.
-
-    It goes by bytes, and monthly records pack so well that a task would be
-    given tens of millions of them to hold in memory.
-    """
-    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def applicant_month_panel(spark: SparkSession, base: str) -> DataFrame:
     """Per applicant and month with any record: its bureau loans, instalment contracts and cards side by side.
 

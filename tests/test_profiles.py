@@ -45,3 +45,14 @@ def test_bureau_profile_shares_and_constants(spark, sf001):
     shares = (prof.where(F.col("feature").startswith("CREDIT_CURRENCY_"))
                   .groupBy("SK_ID_CURR").agg(F.sum("value").alias("s")))
     assert shares.where((F.col("s") > 1 + 1e-9)).count() == 0
+
+
+def test_records_of_a_contract_meet_before_they_are_aggregated(spark, sf001, monkeypatch):
+    """Else each partition holds a partial result of nearly every applicant, and more partitions shuffle more."""
+    def parts(rows, *_):
+        return rows.groupBy("SK_ID_PREV").agg(F.collect_set("_part").alias("parts"))
+    monkeypatch.setattr(profiles, "payment_profile", lambda rows: parts(rows.withColumn("_part", F.spark_partition_id())))
+    monkeypatch.setattr(profiles, "status_profile", lambda rows, *_: parts(rows.withColumn("_part", F.spark_partition_id())))
+    for job in (profiles.installment_profile, profiles.pos_cash_profile, profiles.credit_card_profile):
+        found = [r.parts for r in job(spark, sf001).collect()]
+        assert {len(p) for p in found} == {1} and len({p[0] for p in found}) > 1
