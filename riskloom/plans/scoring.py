@@ -13,7 +13,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import safe_names
+from riskloom.operators.totals import column_totals
 from riskloom.plans.matrix import Candidates, candidate_matrix, kept_features
 from riskloom.session import output_dir
 from riskloom.sources.sinks import mark_done, new_version, write_parquet_version
@@ -49,23 +52,27 @@ def model_input(c: Candidates, features: list[str]) -> tuple[DataFrame, list[str
                          *[_finite(x).alias(x) for x in cols]), cols
 
 
-def fit_model(train: DataFrame, columns: list[str]) -> PipelineModel:
+def fit_model(train: DataFrame, columns: list[str], means: list[float | None] | None = None) -> PipelineModel:
     """Impute, assemble and fit the classifier on ``train``.
 
-    A feature with no training value at all is imputed as 0.
+    ``means`` are those of the columns over ``train``, measured here if not
+    given. A feature with no training value at all is imputed as 0.
     """
+    if means is None:
+        means = [r["mean"] for r in column_totals(train.withColumn("_all", F.lit(0)), "_all", columns).orderBy("place").collect()]
+    # An imputer learns means, and the mean of a single row is the row itself.
+    row = train.sparkSession.createDataFrame([tuple(m or 0.0 for m in means)], ", ".join(f"{x} double" for x in columns))
     filled = [f"{x}_i" for x in columns]
-    counts = train.agg(*[F.count(x) for x in columns]).first()
-    empty = [x for x, n in zip(columns, counts) if n == 0]
-    if empty:
-        train = train.fillna(0.0, subset=empty)
-    pipeline = Pipeline(stages=[
-        Imputer(inputCols=columns, outputCols=filled, strategy="mean"),
-        VectorAssembler(inputCols=filled, outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=TREES, maxDepth=TREE_DEPTH,
-                      stepSize=STEP_SIZE, subsamplingRate=SUBSAMPLING, seed=SEED),
-    ])
-    return pipeline.fit(train)
+    imputer = Imputer(inputCols=columns, outputCols=filled, strategy="mean").fit(row)
+    assembler = VectorAssembler(inputCols=filled, outputCol="features")
+    trees = GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=TREES, maxDepth=TREE_DEPTH,
+                          stepSize=STEP_SIZE, subsamplingRate=SUBSAMPLING, seed=SEED)
+    # The classifier reads its input several times before it keeps a compact form of it.
+    vectors = assembler.transform(imputer.transform(train)).select("features", LABEL).persist(StorageLevel.DISK_ONLY)
+    try:
+        return PipelineModel([imputer, assembler, trees.fit(vectors)])
+    finally:
+        vectors.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -121,6 +128,16 @@ def _fold_quality(scores: DataFrame, fold: int) -> float | None:
         own.select("score", F.col(LABEL).cast("double").alias(LABEL)))
 
 
+def _means_without(rows: DataFrame, columns: list[str]) -> list[list[float | None]]:
+    """Per fold, the mean of each column over all other folds, from one pass over ``rows``."""
+    counts, sums = np.zeros((2, FOLDS, len(columns)))
+    for r in column_totals(rows, "fold", columns).collect():
+        counts[r["group"], r["place"]] = r["present"] - r["infinite"]
+        sums[r["group"], r["place"]] = r["total"]
+    others = [(np.delete(sums, fold, axis=0).sum(axis=0), np.delete(counts, fold, axis=0).sum(axis=0)) for fold in range(FOLDS)]
+    return [[t / n if n else None for t, n in zip(total.tolist(), count.tolist())] for total, count in others]
+
+
 def out_of_fold_scoring(spark: SparkSession, base: str, out_base: str | None = None) -> DataFrame:
     """A default probability for every training applicant from a classifier that never saw it.
 
@@ -131,9 +148,10 @@ def out_of_fold_scoring(spark: SparkSession, base: str, out_base: str | None = N
     c = candidate_matrix(spark, base)
     rows, columns = model_input(c, kept_features(c))
     rows = rows.where(F.col("split") == "train").withColumn("fold", F.pmod(CUST, F.lit(FOLDS)).cast("int"))
+    means = _means_without(rows, columns)
 
     def scored(fold: int) -> DataFrame:
-        model = fit_model(rows.where(F.col("fold") != fold), columns)
+        model = fit_model(rows.where(F.col("fold") != fold), columns, means[fold])
         return score(model, rows.where(F.col("fold") == fold))
     with ThreadPool(FOLDS) as pool:
         parts = pool.map(scored, range(FOLDS))
